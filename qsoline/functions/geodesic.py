@@ -3,120 +3,130 @@
 T. Vincenty, "Direct and Inverse Solutions of Geodesics on the Ellipsoid with
 Application of Nested Equations", Survey Review 23(176), 1975.
 
-The iteration on the auxiliary longitude ``lam`` is written as a chain of
-projections, one column per step.  Each step refers to the previous ``lam``
-several times, so nesting the steps as one expression would grow the tree
-exponentially; as separate columns Catalyst keeps them apart (it does not
-collapse projections that would duplicate non-trivial expressions) and
-whole-stage code generation fuses them into one loop body.  Almost every pair
-converges within the unrolled steps.  The rest, which are pairs close to
-antipodal, continue in a bounded ``aggregate`` fold that is evaluated only for
-those rows; a pair that still has not converged gets a null distance.
+The method iterates on the auxiliary longitude until it changes by less than
+1e-12 radians.  Spark's expression language has no loop that compiles to
+tight code: unrolling the steps as nested expressions grows the tree
+exponentially, and unrolling them as chained projections lets the optimizer
+inline the chain again whenever a filter on the result is pushed down.  So
+the iteration runs as a vectorised NumPy kernel inside an Arrow-batched pandas
+UDF: Spark still partitions the rows and moves them in columnar batches, the
+optimizer sees one opaque expression, and each batch iterates only over the
+rows that have not converged yet.
 """
 
 from __future__ import annotations
 
-import math
+import sys
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The kernel needs only NumPy, so it travels to the Python workers with the
+# UDF instead of requiring this package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # WGS-84 semi-axes in metres.
 WGS84_A = 6378137.0
 WGS84_B = 6356752.3142
 
 TOLERANCE = 1e-12
-UNROLLED_STEPS = 8
 MAX_STEPS = 200
 
 
-def valid_position(lat: Column, lon: Column) -> Column:
-    """Non-null latitude in [-90, 90] and longitude in [-180, 180] (NaN fails)."""
-    return (lat.isNotNull() & lon.isNotNull() & lat.between(-90.0, 90.0)
-            & lon.between(-180.0, 180.0))
+def vincenty_metres(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray,
+                    a: float = WGS84_A, b: float = WGS84_B) -> np.ndarray:
+    """Distances in metres for arrays of positions in degrees; NaN where undefined.
+
+    NaN marks a missing or out-of-range coordinate, or a pair that does not
+    converge within ``MAX_STEPS`` steps (points close to antipodal).  Identical
+    points give 0.
+    """
+    lat1, lon1, lat2, lon2 = (np.asarray(x, dtype="float64") for x in (lat1, lon1, lat2, lon2))
+    out = np.full(lat1.shape, np.nan)
+    with np.errstate(invalid="ignore"):
+        valid = ((np.abs(lat1) <= 90) & (np.abs(lat2) <= 90)
+                 & (np.abs(lon1) <= 180) & (np.abs(lon2) <= 180))
+    rows = np.nonzero(valid)[0]
+    if rows.size == 0:
+        return out
+    f = (a - b) / a
+    big_l = np.radians(np.mod(lon2[rows] - lon1[rows] + 180.0, 360.0) - 180.0)
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1[rows])))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2[rows])))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+
+    n = rows.size
+    lam = big_l.copy()
+    sin_sigma, cos_sigma, sigma = np.zeros(n), np.zeros(n), np.zeros(n)
+    cos2_alpha, cos_2sm = np.zeros(n), np.zeros(n)
+    done = np.zeros(n, dtype=bool)
+    active = np.arange(n)
+    for _ in range(MAX_STEPS):
+        if active.size == 0:
+            break
+        lam_a = lam[active]
+        sl, cl = np.sin(lam_a), np.cos(lam_a)
+        s1, c1, s2, c2 = su1[active], cu1[active], su2[active], cu2[active]
+        ss = np.sqrt((c2 * sl) ** 2 + (c1 * s2 - s1 * c2 * cl) ** 2)
+        cs = s1 * s2 + c1 * c2 * cl
+        sg = np.arctan2(ss, cs)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sa = np.where(ss == 0, 0.0, c1 * c2 * sl / ss)
+            c2a = 1 - sa * sa
+            c2sm = np.where(c2a == 0, 0.0, cs - 2 * s1 * s2 / c2a)
+        c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+        lam_new = big_l[active] + (1 - c) * f * sa * (
+            sg + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm * c2sm)))
+        sin_sigma[active], cos_sigma[active], sigma[active] = ss, cs, sg
+        cos2_alpha[active], cos_2sm[active] = c2a, c2sm
+        lam[active] = lam_new
+        settled = np.abs(lam_new - lam_a) < TOLERANCE
+        done[active[settled]] = True
+        active = active[~settled]
+
+    u_sq = cos2_alpha * (a * a - b * b) / (b * b)
+    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+    delta_sigma = big_b * sin_sigma * (cos_2sm + big_b / 4 * (
+        cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)
+        - big_b / 6 * cos_2sm * (-3 + 4 * sin_sigma ** 2) * (-3 + 4 * cos_2sm * cos_2sm)))
+    length = b * big_a * (sigma - delta_sigma)
+    coincident = sin_sigma == 0
+    # sin(sigma) = 0 with cos(sigma) < 0 is an exactly antipodal pair: no unique geodesic.
+    length = np.where(coincident, np.where(cos_sigma > 0, 0.0, np.nan), length)
+    out[rows] = np.where(done, length, np.nan)
+    return out
+
+
+def geodesic_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
+                      a: float = WGS84_A, b: float = WGS84_B) -> Column:
+    """Metres between (lat1, lon1) and (lat2, lon2) on the ellipsoid; null when undefined.
 
+    Null for a null or out-of-range coordinate (latitude outside [-90, 90],
+    longitude outside [-180, 180], NaN) and for pairs that do not converge.
+    """
 
-def _step(lam: Column, L: Column, sin_u1: Column, cos_u1: Column, sin_u2: Column,
-          cos_u2: Column, f: float) -> Column:
-    """One Vincenty update of the auxiliary longitude."""
-    sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-    sin_sigma = F.sqrt((cos_u2 * sin_lam) ** 2
-                       + (cos_u1 * sin_u2 - sin_u1 * cos_u2 * cos_lam) ** 2)
-    cos_sigma = sin_u1 * sin_u2 + cos_u1 * cos_u2 * cos_lam
-    sigma = F.atan2(sin_sigma, cos_sigma)
-    sin_alpha = F.when(sin_sigma == 0, F.lit(0.0)).otherwise(cos_u1 * cos_u2 * sin_lam / sin_sigma)
-    cos2_alpha = 1 - sin_alpha * sin_alpha
-    cos_2sm = F.when(cos2_alpha == 0, F.lit(0.0)).otherwise(
-        cos_sigma - 2 * sin_u1 * sin_u2 / cos2_alpha)
-    c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
-    return L + (1 - c) * f * sin_alpha * (
-        sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)))
+    @F.pandas_udf("double")
+    def distance(p1: pd.Series, q1: pd.Series, p2: pd.Series, q2: pd.Series) -> pd.Series:
+        return pd.Series(vincenty_metres(p1.to_numpy(dtype="float64", na_value=np.nan),
+                                         q1.to_numpy(dtype="float64", na_value=np.nan),
+                                         p2.to_numpy(dtype="float64", na_value=np.nan),
+                                         q2.to_numpy(dtype="float64", na_value=np.nan), a, b))
+
+    return distance(lat1.cast("double"), lon1.cast("double"), lat2.cast("double"),
+                    lon2.cast("double"))
 
 
 def with_geodesic_distance(df: DataFrame, lat1: str, lon1: str, lat2: str, lon2: str,
                            out: str = "distance_m", a: float = WGS84_A,
                            b: float = WGS84_B) -> DataFrame:
-    """Add column ``out``: metres between (lat1, lon1) and (lat2, lon2) on the ellipsoid.
+    """Add column ``out`` with the distance between two named positions.
 
-    The distance is 0 for identical points and null when a coordinate is null or
-    out of range, or when the iteration does not converge (nearly antipodal
-    points).  Columns are named arguments, so latitude and longitude cannot be
-    swapped by position.
+    Columns are named arguments, so latitude and longitude cannot be swapped by
+    position.
     """
-    f = (a - b) / a
-    p = "__geo_"
-    ok = valid_position(F.col(lat1), F.col(lon1)) & valid_position(F.col(lat2), F.col(lon2))
-    staged = df.select(
-        "*",
-        F.when(ok, F.radians(F.pmod(F.col(lon2) - F.col(lon1) + 180.0, F.lit(360.0)) - 180.0))
-        .alias(p + "L"),
-        F.when(ok, F.atan((1 - f) * F.tan(F.radians(F.col(lat1))))).alias(p + "u1"),
-        F.when(ok, F.atan((1 - f) * F.tan(F.radians(F.col(lat2))))).alias(p + "u2"),
-    )
-    staged = staged.select(
-        "*",
-        F.sin(F.col(p + "u1")).alias(p + "su1"), F.cos(F.col(p + "u1")).alias(p + "cu1"),
-        F.sin(F.col(p + "u2")).alias(p + "su2"), F.cos(F.col(p + "u2")).alias(p + "cu2"),
-    )
-    L, su1, cu1, su2, cu2 = (F.col(p + n) for n in ("L", "su1", "cu1", "su2", "cu2"))
-
-    def step(lam: Column) -> Column:
-        return _step(lam, L, su1, cu1, su2, cu2, f)
-
-    staged = staged.withColumn(p + "lam0", L)
-    for k in range(1, UNROLLED_STEPS + 1):
-        staged = staged.withColumn(p + f"lam{k}", step(F.col(p + f"lam{k - 1}")))
-    last, before = F.col(p + f"lam{UNROLLED_STEPS}"), F.col(p + f"lam{UNROLLED_STEPS - 1}")
-    converged = F.abs(last - before) < TOLERANCE
-
-    def fold(acc: Column, _i: Column) -> Column:
-        nxt = step(acc["lam"])
-        return F.when(acc["done"], acc).otherwise(
-            F.struct(nxt.alias("lam"), (F.abs(nxt - acc["lam"]) < TOLERANCE).alias("done")))
-
-    slow = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_STEPS)),
-                       F.struct(last.alias("lam"), F.lit(False).alias("done")), fold)
-    lam = F.when(converged, last).when(L.isNotNull(), F.when(slow["done"], slow["lam"]))
-    staged = staged.withColumn(p + "lam", lam)
-
-    lam = F.col(p + "lam")
-    sin_lam, cos_lam = F.sin(lam), F.cos(lam)
-    sin_sigma = F.sqrt((cu2 * sin_lam) ** 2 + (cu1 * su2 - su1 * cu2 * cos_lam) ** 2)
-    cos_sigma = su1 * su2 + cu1 * cu2 * cos_lam
-    staged = staged.select("*", sin_sigma.alias(p + "ss"), cos_sigma.alias(p + "cs"))
-    ss, cs = F.col(p + "ss"), F.col(p + "cs")
-    sigma = F.atan2(ss, cs)
-    sin_alpha = F.when(ss == 0, F.lit(0.0)).otherwise(cu1 * cu2 * F.sin(lam) / ss)
-    cos2_alpha = 1 - sin_alpha * sin_alpha
-    cos_2sm = F.when(cos2_alpha == 0, F.lit(0.0)).otherwise(cs - 2 * su1 * su2 / cos2_alpha)
-    u_sq = cos2_alpha * (a * a - b * b) / (b * b)
-    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-    delta_sigma = big_b * ss * (cos_2sm + big_b / 4 * (
-        cs * (-1 + 2 * cos_2sm * cos_2sm)
-        - big_b / 6 * cos_2sm * (-3 + 4 * ss * ss) * (-3 + 4 * cos_2sm * cos_2sm)))
-    length = b * big_a * (sigma - delta_sigma)
-    distance = (F.when(lam.isNull() | (F.abs(lam) > math.pi), F.lit(None).cast("double"))
-                .when(ss == 0, F.when(cs > 0, F.lit(0.0)))
-                .otherwise(length))
-    return staged.select(*df.columns, distance.alias(out))
+    return df.withColumn(out, geodesic_distance(F.col(lat1), F.col(lon1), F.col(lat2),
+                                                F.col(lon2), a, b))
