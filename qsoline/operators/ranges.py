@@ -42,53 +42,58 @@ def clean_range_lines(raw: DataFrame, line: str = "line") -> DataFrame:
                       bound.alias("upper_bound"), country.alias("country"))
 
 
-def range_problems(cleaned: DataFrame) -> DataFrame:
-    """One row of counters: every counter is zero for a valid range table.
-
-    Bounds must be three characters of 0-9A-Z, unique, ascending by line_no and
-    end at ``ZZZ``.  The checks are aggregates, so the table is scanned once and
-    only this row reaches the driver.
+def _with_checks(cleaned: DataFrame) -> DataFrame:
+    """Add ``lower_bound`` and ``_problem``: why a row breaks the rules, or null.
+
+    Bounds must be three characters of 0-9A-Z, strictly ascending by line_no
+    (so also unique), and the last must be ``ZZZ``.  One window over the file
+    (no partition key: the table is small and, once valid, bounded by the
+    number of prefixes) gives each row its neighbours, so every rule is a
+    per-row test.
     """
     w = Window.orderBy("line_no")
-    prev = F.lag("upper_bound").over(w)
-    checked = cleaned.select(
-        "line_no", "upper_bound",
-        (prev.isNotNull() & (prev >= F.col("upper_bound"))).alias("_unordered"),
-        F.row_number().over(Window.orderBy(F.col("line_no").desc())).alias("_from_end"))
-    return checked.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.coalesce(F.col("upper_bound").rlike("^[0-9A-Z]{3}$"), F.lit(False)))
-        .alias("bad_bounds"),
-        F.count_if(F.col("_unordered")).alias("unordered"),
-        F.count_if((F.col("_from_end") == 1) & (F.col("upper_bound") != "ZZZ"))
-        .alias("bad_last"))
+    ub = F.col("upper_bound")
+    lower, upper_next = F.lag("upper_bound").over(w), F.lead("line_no").over(w)
+    staged = cleaned.select("line_no", lower.alias("lower_bound"), "upper_bound", "country",
+                            upper_next.alias("_next_line"))
+    lb = F.col("lower_bound")
+    where = F.concat(F.lit(" at line "), F.col("line_no").cast("string"))
+    problem = (F.when(~F.coalesce(ub.rlike("^[0-9A-Z]{3}$"), F.lit(False)),
+                      F.concat(F.lit("bound is not three of 0-9A-Z"), where))
+               .when(lb.isNotNull() & (lb >= ub),
+                     F.concat(F.lit("bound not above the previous one"), where))
+               .when(F.col("_next_line").isNull() & (ub != "ZZZ"),
+                     F.concat(F.lit("last bound is not ZZZ"), where)))
+    return staged.withColumn("_problem", problem).drop("_next_line")
 
 
 def validate_ranges(cleaned: DataFrame) -> None:
-    """Raise :class:`RangeTableError` unless the cleaned range table is usable.
+    """Raise :class:`RangeTableError` now unless the cleaned range table is usable.
 
-    Runs one small job over the range file (bounded by the number of possible
-    prefixes once valid).  A strictly ascending order also proves uniqueness.
+    One small job over the range file; only a row of counters reaches the
+    driver.  An empty file is rejected too.
     """
-    row = range_problems(cleaned).first()
-    problems = {k: v for k, v in row.asDict().items() if k != "rows" and v}
+    row = (_with_checks(cleaned)
+           .agg(F.count(F.lit(1)).alias("rows"), F.count("_problem").alias("bad"),
+                F.min("_problem").alias("first")).first())
     if row["rows"] == 0:
-        problems["rows"] = 0
-    if row["rows"] > PREFIX_COUNT:
-        problems["rows"] = row["rows"]
-    if problems:
-        raise RangeTableError(f"range table rejected: {problems}")
+        raise RangeTableError("range table rejected: no lines")
+    if row["bad"]:
+        raise RangeTableError(f"range table rejected: {row['bad']} bad lines, e.g. {row['first']}")
 
 
 def range_table(cleaned: DataFrame) -> DataFrame:
-    """Add ``lower_bound``: the previous line's bound (exclusive), null for the first.
+    """``line_no, lower_bound, upper_bound, country``; a prefix p belongs to a row
+    when ``lower_bound < p <= upper_bound`` (no lower bound on the first row).
 
-    The window has no partition key, which is fine for this table only because
-    it is bounded by the number of possible prefixes.
+    The rules of :func:`validate_ranges` are also checked inside the plan: a
+    broken row makes the job that reads the table fail with its reason, so a
+    lookup never runs on a bad file even without the eager check.
     """
-    w = Window.orderBy("line_no")
-    return cleaned.select("line_no", F.lag("upper_bound").over(w).alias("lower_bound"),
-                          "upper_bound", "country")
+    checked = _with_checks(cleaned)
+    guarded = F.when(F.col("_problem").isNull(), F.col("upper_bound")).otherwise(
+        F.raise_error(F.concat(F.lit("range table rejected: "), F.col("_problem"))))
+    return checked.select("line_no", "lower_bound", guarded.alias("upper_bound"), "country")
 
 
 def prefix_country_map(ranges: DataFrame) -> DataFrame:

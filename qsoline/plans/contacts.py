@@ -30,15 +30,15 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
 # --- Range table and prefix lookup -----------------------------------------------------
 
 def load_range_table(raw: DataFrame) -> DataFrame:
-    """Clean and validate the range file; raise if it cannot serve as a lookup."""
-    cleaned = ranges.clean_range_lines(raw)
-    ranges.validate_ranges(cleaned)
-    return ranges.range_table(cleaned)
+    """Clean the range file into the lookup table; jobs reading it fail on a bad file."""
+    return ranges.range_table(ranges.clean_range_lines(raw))
 
 
 def write_range_table(raw: DataFrame, out: str) -> DataFrame:
-    """Validate the range file and write the cleaned table to ``out``."""
-    load_range_table(raw).write.mode("errorifexists").parquet(out)
+    """Validate the range file, failing before any write, and write the table to ``out``."""
+    cleaned = ranges.clean_range_lines(raw)
+    ranges.validate_ranges(cleaned)
+    ranges.range_table(cleaned).write.mode("errorifexists").parquet(out)
     return raw.sparkSession.read.parquet(out)
 
 

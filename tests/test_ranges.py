@@ -41,8 +41,16 @@ def test_clean_and_lookup(spark):
     ["a1z, A", "ZZZ, B"],            # lower case
 ])
 def test_validation_rejects(spark, lines):
+    raw = _raw(spark, lines)
     with pytest.raises(ranges.RangeTableError):
-        jobs.load_range_table(_raw(spark, lines))
+        ranges.validate_ranges(ranges.clean_range_lines(raw))
+    with pytest.raises(Exception, match="range table rejected"):
+        ranges.prefix_country_map(jobs.load_range_table(raw)).collect()
+
+
+def test_empty_file_rejected(spark):
+    with pytest.raises(ranges.RangeTableError):
+        ranges.validate_ranges(ranges.clean_range_lines(_raw(spark, [])))
 
 
 def test_lookup_is_a_broadcast_hash_join(spark, sf001):
