@@ -14,15 +14,20 @@ LOG_LINE_PATTERN = r"(?s)^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3})Z ([A-Z]+)
 def parse_log_line(line: Column) -> Column:
     """``struct(event_time, level, component, message)``; all null when unstructured.
 
-    The time is parsed with its ``Z`` zone marker, so ``event_time`` is UTC
-    whatever the session time zone.
+    One regular-expression test decides whether the line is structured; the
+    parts are then cut with plain string functions, since their positions
+    follow from the pattern: the time is the first 23 characters, the level
+    runs to the next space, the component to the next colon.  The time is
+    read with its ``Z`` marker, so ``event_time`` is UTC whatever the session
+    time zone.
     """
     structured = F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False))
-
-    def group(i: int) -> Column:
-        return F.when(structured, F.regexp_extract(line, LOG_LINE_PATTERN, i))
-
-    event_time = F.try_to_timestamp(F.concat(group(1), F.lit("Z")),
-                                    F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
-    return F.struct(event_time.alias("event_time"), group(2).alias("level"),
-                    group(3).alias("component"), group(4).alias("message"))
+    rest = F.substr(line, F.lit(26))
+    level = F.substring_index(rest, " ", 1)
+    after_level = F.substr(rest, F.length(level) + 2)
+    component = F.substring_index(after_level, ":", 1)
+    message = F.substr(after_level, F.length(component) + 3)
+    event_time = F.concat(F.substr(line, F.lit(1), F.lit(23)), F.lit("Z")).try_cast("timestamp")
+    return F.struct(*[F.when(structured, part).alias(name) for part, name in (
+        (event_time, "event_time"), (level, "level"), (component, "component"),
+        (message, "message"))])

@@ -39,6 +39,23 @@ def csv_rejects(lines: DataFrame, keep=("line_id", "file_name", "line_no"),
     return lines.where(~csv_line_is_well_formed(F.col(line))).select(*keep, line)
 
 
+def parse_csv_lines(lines: DataFrame, keep=("line_id", "file_name", "line_no"),
+                    line: str = "line") -> DataFrame:
+    """Every raw line, parsed once, with ``status`` ``record`` or ``reject``.
+
+    Records carry ``key, fields, n_fields``; rejects carry the raw ``line``.
+    The well-formedness test runs once per line and feeds both halves, so an
+    ingest can write records and rejects in a single pass over the input.
+    """
+    flagged = lines.select(*keep, F.col(line), csv_line_is_well_formed(F.col(line)).alias("_ok"))
+    ok = F.col("_ok")
+    parsed = flagged.select(*keep, ok, F.when(ok, csv_fields(F.col(line))).alias("fields"),
+                            F.when(~ok, F.col(line)).alias(line))
+    return parsed.select(*keep, F.when(ok, "record").otherwise("reject").alias("status"),
+                         F.col("fields")[0].alias("key"), "fields",
+                         F.size("fields").alias("n_fields"), line)
+
+
 def csv_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     """One row: ``lines``, well-formed ``records`` and ``malformed`` lines."""
     ok = csv_line_is_well_formed(F.col(line))

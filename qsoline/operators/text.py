@@ -26,32 +26,32 @@ def first_token(lines: DataFrame, order: str = "line_id", line: str = "line") ->
             .orderBy(F.col(order).asc()).limit(1))
 
 
-def word_count(lines: DataFrame, line: str = "line", line_id: str = "line_id") -> DataFrame:
-    """Per distinct non-empty token: ``occurrences`` and ``lines`` (distinct line ids).
-
-    One scan and one shuffle: each row emits every token with weight (1, 0)
-    and each of its distinct tokens with weight (0, 1), and both weights are
-    summed per token.  The sums are partial-aggregated on the map side, so very
-    frequent tokens are pre-combined before the exchange.  Distinct lines per
-    token are counted per row, which is exact because ``line_id`` is unique.
+def word_count(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Per distinct non-empty token: ``occurrences`` and ``lines`` (distinct lines).
+
+    One scan and one shuffle.  Each line emits its tokens followed by its
+    distinct tokens; the position says which half a row came from, so summing
+    per token counts occurrences and lines at once.  Both sums are combined on
+    the map side, so a token found on a third of all lines crosses the shuffle
+    as one partial count per task, not one row per line.
     """
-    tokens = F.filter(space_tokens(F.col(line)), lambda t: F.length(t) > 0)
-    weighted = F.concat(
-        F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(1).alias("o"),
-                                               F.lit(0).alias("l"))),
-        F.transform(F.array_distinct(tokens),
-                    lambda t: F.struct(t.alias("token"), F.lit(0).alias("o"),
-                                       F.lit(1).alias("l"))))
-    return (lines.select(F.inline(weighted))
-            .groupBy("token")
-            .agg(F.sum("o").cast("bigint").alias("occurrences"),
-                 F.sum("l").cast("bigint").alias("lines")))
+    tokens = lines.select(space_tokens(F.col(line)).alias("_t"))
+    both = (tokens.select(F.size("_t").alias("_n"),
+                          F.posexplode(F.concat("_t", F.array_distinct("_t"))).alias("_pos", "token"))
+            .where(F.length("token") > 0))
+    return (both.groupBy("token")
+            .agg(F.count_if(F.col("_pos") < F.col("_n")).alias("occurrences"),
+                 F.count_if(F.col("_pos") >= F.col("_n")).alias("lines")))
+
+
+def _nonempty_tokens(lines: DataFrame, line: str, keep=()) -> DataFrame:
+    return (lines.select(*keep, F.explode(space_tokens(F.col(line))).alias("token"))
+            .where(F.length("token") > 0))
 
 
 def token_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     """Occurrences of every non-empty token."""
-    tokens = F.filter(space_tokens(F.col(line)), lambda t: F.length(t) > 0)
-    return (lines.select(F.explode(tokens).alias("token"))
+    return (_nonempty_tokens(lines, line)
             .groupBy("token").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
@@ -75,7 +75,6 @@ def distinct_tokens_by_host(lines: DataFrame, rsd: float = 0.02,
     Sketches merge on the map side, so a host with a large share of the rows
     sends one small sketch per partition, not its tokens.
     """
-    tokens = F.filter(space_tokens(F.col(line)), lambda t: F.length(t) > 0)
-    return (lines.select("host", F.explode(tokens).alias("token"))
+    return (_nonempty_tokens(lines, line, keep=("host",))
             .groupBy("host")
             .agg(F.approx_count_distinct("token", rsd).alias("distinct_tokens")))

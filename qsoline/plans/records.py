@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from qsoline.functions.jsonline import PERSON_FIELDS, PERSON_SCHEMA
 from qsoline.operators import records
-from qsoline.session import fresh_output_dir, join_path
+from qsoline.session import fresh_output_dir
 from qsoline.sources.tables import read_table
 
 
@@ -25,33 +25,39 @@ def _people(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class CsvIngestResult:
-    """Where the ingest wrote its tables, and how many rows each received."""
+    """The written ingest: records, rejects, and how many rows each received."""
 
-    records_path: str
-    rejects_path: str
-    records: int
-    malformed: int
+    path: str
+    records: DataFrame
+    rejects: DataFrame
+    record_count: int
+    malformed_count: int
 
 
 def ingest_csv_lines(lines: DataFrame, out: str) -> CsvIngestResult:
     """Parse raw CSV lines into a keyed record table and a reject table under ``out``.
 
-    Each line is parsed on its own: no header, any width.  Malformed lines go
-    to the reject table with their ``line_id``.  The counts are read from the
-    written Parquet footers, so they cost no second parse.
+    Each line is parsed on its own: no header, any width.  One pass parses every
+    line once and writes both tables, as the ``status=record`` and
+    ``status=reject`` folders of ``out``; malformed lines keep their
+    ``line_id``.  The counts come from the written files' footers.
     """
     spark = lines.sparkSession
-    rec_path, rej_path = join_path(out, "records"), join_path(out, "rejects")
-    records.csv_records(lines).write.mode("errorifexists").parquet(rec_path)
-    records.csv_rejects(lines).write.mode("errorifexists").parquet(rej_path)
-    return CsvIngestResult(rec_path, rej_path, spark.read.parquet(rec_path).count(),
-                           spark.read.parquet(rej_path).count())
+    records.parse_csv_lines(lines).write.mode("errorifexists").partitionBy("status").parquet(out)
+    written = spark.read.parquet(out)
+    counts = {r["status"]: r["count"] for r in written.groupBy("status").count().collect()}
+    return CsvIngestResult(
+        path=out,
+        records=written.where(F.col("status") == "record").select(
+            "line_id", "file_name", "line_no", "key", "fields", "n_fields"),
+        rejects=written.where(F.col("status") == "reject").select(
+            "line_id", "file_name", "line_no", "line"),
+        record_count=counts.get("record", 0), malformed_count=counts.get("reject", 0))
 
 
 def csv_keyed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Raw CSV lines parsed into records keyed by their first field."""
-    result = ingest_csv_lines(_csv(spark, root), fresh_output_dir(spark, "csv_keyed_ingest"))
-    return spark.read.parquet(result.records_path)
+    return ingest_csv_lines(_csv(spark, root), fresh_output_dir(spark, "csv_keyed_ingest")).records
 
 
 def csv_record_count(spark: SparkSession, root: str) -> DataFrame:

@@ -109,3 +109,14 @@ def test_key_counts_and_long_form(spark, sf001):
     assert len(long) == sum(r["n_fields"] for r in rows)
     by_id = {r["line_id"]: r["fields"] for r in rows}
     assert all(by_id[r["line_id"]][r["pos"]] == r["field"] for r in long)
+
+
+def test_ingest_writes_records_and_rejects(spark, odd):
+    from qsoline.plans.records import ingest_csv_lines
+    from qsoline.session import fresh_output_dir
+    lines = read_table(spark, odd, "csv_lines")
+    result = ingest_csv_lines(lines, fresh_output_dir(spark, "test_csv_ingest"))
+    counts = records.csv_counts(lines).first()
+    assert (result.record_count, result.malformed_count) == (counts["records"], counts["malformed"])
+    assert sorted(result.records.collect()) == sorted(records.csv_records(lines).collect())
+    assert sorted(result.rejects.collect()) == sorted(records.csv_rejects(lines).collect())
