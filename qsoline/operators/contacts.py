@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from qsoline.functions.callsign import normalized_callsign
 from qsoline.functions.geodesic import with_geodesic_distance
-from qsoline.functions.timeparts import utc_day
+from qsoline.functions.timeparts import seconds_between, utc_day
 
 CONTACT_COLUMNS = ["contact_id", "revision", "callsign", "contactlat", "contactlong",
                    "mylat", "mylong", "logged_at", "received_at"]
@@ -103,3 +103,54 @@ def distance_quantiles(distances: DataFrame, accuracy: int = 10_000) -> DataFram
     return (distances.agg(F.count("distance_m").alias("n"), q.alias("_q"))
             .select("n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+def report_latency(contacts: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per logging station (its position): reports and how long they took to arrive.
+
+    Delay is ``received_at - logged_at`` in seconds over every received report,
+    copies and corrections included.  Quantiles are sketch-based, so a busy
+    station is summarised without gathering its reports in one task.
+    """
+    delay = seconds_between(F.col("received_at"), F.col("logged_at"))
+    q = F.percentile_approx(delay, [0.5, 0.9], accuracy)
+    return (contacts.groupBy("mylat", "mylong")
+            .agg(F.count(F.lit(1)).alias("reports"), q.alias("_q"),
+                 F.max(delay).alias("max_delay_s"))
+            .select("mylat", "mylong", "reports", F.col("_q")[0].alias("p50_delay_s"),
+                    F.col("_q")[1].alias("p90_delay_s"), "max_delay_s"))
+
+
+# A portable or maritime suffix after the last slash of a call sign, e.g. /P or /MM.
+SUFFIX_PATTERN = r"/([^/]*)$"
+
+
+def suffix_counts(latest: DataFrame) -> DataFrame:
+    """Per call-sign suffix (text after the last ``/``, null when none): contacts and stations."""
+    sign = normalized_callsign(F.col("callsign"))
+    suffix = F.when(sign.contains("/"), F.regexp_extract(sign, SUFFIX_PATTERN, 1))
+    return (latest.where(sign.isNotNull())
+            .groupBy(suffix.alias("suffix"))
+            .agg(F.count(F.lit(1)).alias("contacts"), F.count_distinct(sign).alias("callsigns")))
+
+
+def corrections(contacts: DataFrame) -> DataFrame:
+    """Contacts reported in more than one revision, and what the latest one changed.
+
+    Compares the lowest and highest revision of each contact: whether the call
+    sign or the contact position differs (null-safe).
+    """
+    rec = F.struct("callsign", "contactlat", "contactlong")
+    per = (contacts.groupBy("contact_id")
+           .agg(F.count_distinct("revision").alias("revisions"),
+                F.min("revision").alias("first_revision"),
+                F.max("revision").alias("latest_revision"),
+                F.min_by(rec, "revision").alias("_first"),
+                F.max_by(rec, "revision").alias("_last"))
+           .where(F.col("revisions") > 1))
+    first, last = F.col("_first"), F.col("_last")
+    return per.select(
+        "contact_id", "revisions", "first_revision", "latest_revision",
+        (~first["callsign"].eqNullSafe(last["callsign"])).alias("callsign_changed"),
+        (~(first["contactlat"].eqNullSafe(last["contactlat"])
+           & first["contactlong"].eqNullSafe(last["contactlong"]))).alias("position_changed"))

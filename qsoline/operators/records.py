@@ -76,6 +76,22 @@ def csv_key_counts(records: DataFrame) -> DataFrame:
                  F.min("n_fields").alias("min_fields"), F.max("n_fields").alias("max_fields")))
 
 
+def csv_key_variants(records: DataFrame) -> DataFrame:
+    """Keys that differ only by case or surrounding spaces, grouped.
+
+    Per normalised key (trimmed, lower-cased) with more than one spelling:
+    the spellings in byte order and the number of records.  The variants per
+    normalised key are few, so collecting them is bounded.
+    """
+    norm = F.lower(F.trim(F.col("key")))
+    spellings = (records.groupBy(norm.alias("normalized_key"), F.col("key"))
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    return (spellings.groupBy("normalized_key")
+            .agg(F.array_sort(F.collect_list("key")).alias("variants"),
+                 F.sum("_n").alias("records"))
+            .where(F.size("variants") > 1))
+
+
 def csv_json(records: DataFrame, keep=("line_id",)) -> DataFrame:
     """Each record as JSON: ``{"key": first field, "values": the other fields}``."""
     obj = F.struct(F.col("fields")[0].alias("key"),

@@ -261,3 +261,40 @@ def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     latest = ops.latest_revisions(_contacts(spark, root).select(
         "contact_id", "revision", "contactlat", "contactlong", "mylat", "mylong"))
     return ops.distance_quantiles(ops.contact_distances(latest))
+
+
+# --- Further contact-log reports ----------------------------------------------------------
+
+def contact_report_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per logging station: reports and median, 90th percentile and longest arrival delay."""
+    return ops.report_latency(_contacts(spark, root))
+
+
+def callsign_suffix_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Latest contacts and distinct stations per call-sign suffix such as /P or /MM."""
+    return ops.suffix_counts(_latest(spark, root))
+
+
+CALLSIGN_SUFFIX_COUNTS_SQL = f"""
+WITH l AS (SELECT CASE WHEN upper(trim(callsign, ' ')) <> '' THEN upper(trim(callsign, ' ')) END
+                  AS sign FROM ({CONTACT_DEDUP_LATEST_SQL}) x)
+SELECT CASE WHEN contains(sign, '/') THEN regexp_extract(sign, '/([^/]*)$', 1) END AS suffix,
+       COUNT(*) AS contacts, COUNT(DISTINCT sign) AS callsigns
+FROM l WHERE sign IS NOT NULL GROUP BY ALL
+"""
+
+
+def contact_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts with several revisions, and whether the latest changed sign or position."""
+    return ops.corrections(_contacts(spark, root))
+
+
+CONTACT_CORRECTIONS_SQL = """
+SELECT contact_id, COUNT(DISTINCT revision) AS revisions, MIN(revision) AS first_revision,
+       MAX(revision) AS latest_revision,
+       arg_min_null(callsign, revision) IS DISTINCT FROM arg_max_null(callsign, revision) AS callsign_changed,
+       (arg_min_null(contactlat, revision) IS DISTINCT FROM arg_max_null(contactlat, revision))
+         OR (arg_min_null(contactlong, revision) IS DISTINCT FROM arg_max_null(contactlong, revision))
+         AS position_changed
+FROM contacts GROUP BY contact_id HAVING COUNT(DISTINCT revision) > 1
+"""

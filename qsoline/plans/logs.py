@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from qsoline.operators import logs, text
 from qsoline.session import fresh_output_dir
 from qsoline.sources.tables import read_table
+from qsoline.sources.text import read_text_lines
 
 # Alert terms as the original triage program has them: both branches test "error".
 REFERENCE_TERMS = ["error", "error"]
@@ -145,6 +146,14 @@ def text_line_count(spark: SparkSession, root: str) -> DataFrame:
 TEXT_LINE_COUNT_SQL = "SELECT COUNT(*) AS lines FROM log_lines"
 
 
+def count_text_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Physical lines of raw log text files under ``path`` (LF, CRLF or CR endings).
+
+    Blank lines and lines of spaces count; the files are split across tasks.
+    """
+    return logs.line_count(read_text_lines(spark, path))
+
+
 def line_count_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Lines per host and file, with and without re-shipped copies."""
     return logs.line_count_by_file(_lines(spark, root))

@@ -80,6 +80,11 @@ def csv_key_counts(spark: SparkSession, root: str) -> DataFrame:
     return records.csv_key_counts(records.csv_records(_csv(spark, root)))
 
 
+def csv_key_variants(spark: SparkSession, root: str) -> DataFrame:
+    """CSV keys spelled in several ways (case, spaces), with their spellings and records."""
+    return records.csv_key_variants(records.csv_records(_csv(spark, root)))
+
+
 def export_csv_json(lines: DataFrame, out: str) -> DataFrame:
     """Write each parsed CSV record as a JSON line ``{"line_id", "key", "values"}``.
 
