@@ -8,7 +8,7 @@ says so: blank lines and re-shipped copies count like any other row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qsoline.functions.logline import parse_log_line
@@ -92,16 +92,15 @@ def late_lines(lines: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame
 def dedup_positions(lines: DataFrame) -> DataFrame:
     """One row per (host, file_name, line_no): the copy with the smallest line_id.
 
-    ``copies`` counts the rows at that position.  A window ranked by line_id
-    with a filter on the first rank lets Spark keep only each position's first
-    row per partition before the shuffle.
+    ``copies`` counts the rows at that position.  Written as an aggregation
+    (``min_by``), which Spark combines on the map side, so a line re-shipped
+    a million times crosses the shuffle once per task rather than once per
+    copy.
     """
     pos = ["host", "file_name", "line_no"]
-    w = Window.partitionBy(*pos).orderBy(F.col("line_id").asc())
-    return (lines.select("line_id", *pos, "line")
-            .withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*pos)))
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1)
+    return (lines.groupBy(*pos)
+            .agg(F.min("line_id").alias("line_id"), F.min_by("line", "line_id").alias("line"),
+                 F.count(F.lit(1)).alias("copies"))
             .select("line_id", *pos, "line", "copies"))
 
 
