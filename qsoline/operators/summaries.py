@@ -88,12 +88,14 @@ def mean_map(means: DataFrame, key: str = "key") -> DataFrame:
 def merged_means(states: DataFrame, key: str = "key") -> DataFrame:
     """Merge stored partial ``(total, n)`` states into per-key totals and means.
 
-    States with ``n = 0`` contribute nothing.  The merge is the same addition a
-    single pass would do, so the result equals one pass over the values.
+    States with ``n = 0`` contribute nothing; a key whose states all have
+    ``n = 0`` gets total 0, n 0 and a null mean.  The merge is the same addition
+    a single pass would do, so the result equals one pass over the values.
     """
     counted = F.col("n") != 0
     return (states.groupBy(key)
-            .agg(F.sum(F.when(counted, F.col("total").cast("bigint"))).alias("total"),
+            .agg(F.coalesce(F.sum(F.when(counted, F.col("total").cast("bigint"))),
+                            F.lit(0).cast("bigint")).alias("total"),
                  F.sum(F.col("n").cast("bigint")).alias("n"))
             .select(key, "total", "n", _mean(F.col("total"), F.col("n")).alias("mean")))
 

@@ -73,8 +73,10 @@ def distinct_tokens_by_host(lines: DataFrame, rsd: float = 0.02,
     """Per host, a HyperLogLog++ estimate of distinct non-empty tokens.
 
     Sketches merge on the map side, so a host with a large share of the rows
-    sends one small sketch per partition, not its tokens.
+    sends one small sketch per partition, not its tokens.  Every host gets a
+    row; one whose lines hold no non-empty token gets 0.
     """
-    return (_nonempty_tokens(lines, line, keep=("host",))
-            .groupBy("host")
-            .agg(F.approx_count_distinct("token", rsd).alias("distinct_tokens")))
+    tokens = lines.select("host", F.explode_outer(space_tokens(F.col(line))).alias("token"))
+    return (tokens.groupBy("host")
+            .agg(F.approx_count_distinct(F.when(F.length("token") > 0, F.col("token")), rsd)
+                 .alias("distinct_tokens")))

@@ -107,7 +107,7 @@ def merged_means(spark: SparkSession, root: str) -> DataFrame:
 
 
 MERGED_MEANS_SQL = """
-SELECT key, CAST(SUM(CASE WHEN n <> 0 THEN total END) AS BIGINT) AS total,
+SELECT key, CAST(COALESCE(SUM(CASE WHEN n <> 0 THEN total END), 0) AS BIGINT) AS total,
        CAST(SUM(n) AS BIGINT) AS n,
        CAST(SUM(CASE WHEN n <> 0 THEN total END) AS DOUBLE) / NULLIF(SUM(n), 0) AS mean
 FROM tally_states GROUP BY key

@@ -100,3 +100,10 @@ def test_quantiles_within_rank_bound(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(vs) if v == got[k][col]]
             assert ranks and min(abs(r - target) for r in ranks) <= tol
         assert got[k]["n"] == n
+
+
+def test_merged_states_with_no_values(spark):
+    states = spark.createDataFrame([("z", 0, 0), ("z", 0, 0), ("k", 10, 4), ("k", 0, 0)],
+                                   "key string, total long, n long")
+    got = {r["key"]: tuple(r)[1:] for r in summaries.merged_means(states).collect()}
+    assert got == {"z": (0, 0, None), "k": (10, 4, 2.5)}
