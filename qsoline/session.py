@@ -19,7 +19,8 @@ def build_session(master: str | None = None, app_name: str = "qsoline",
     """Create or reuse a session with the settings these jobs expect.
 
     Adaptive execution stays on so shuffle partitions are coalesced and skewed
-    join partitions are split at run time.  The session time zone is pinned to
+    join partitions are split at run time.  Streaming state lives in RocksDB,
+    off the JVM heap, so per-key running state can grow past executor memory.  The session time zone is pinned to
     UTC, although every job here computes days and hours from epoch values and
     so does not depend on it.
     """
@@ -31,7 +32,9 @@ def build_session(master: str | None = None, app_name: str = "qsoline",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -37,14 +37,39 @@ def newest_per_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFra
 
 
 def read_upsert_log(spark: SparkSession, path: str, keys: list[str],
-                    order: list[str] | None = None) -> DataFrame:
+                    order: list[str] | None = None, snapshot: str | None = None) -> DataFrame:
     """Current table of an upsert log: per key, the row of the latest batch.
 
     ``order`` goes before the batch order when the row itself says which
     version wins, such as a revision number; a log written by the file sink
-    has no batch column and is resolved by ``order`` alone.
+    has no batch column and is resolved by ``order`` alone.  With ``snapshot``
+    (written by :func:`compact_upsert_log`), only log batches newer than the
+    snapshot are read next to it, so reads stay proportional to the table
+    plus the recent batches instead of the whole history.
     """
     log = spark.read.parquet(path)
-    by_batch = [BATCH_COLUMN] if BATCH_COLUMN in log.columns else []
+    has_batch = BATCH_COLUMN in log.columns
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        if has_batch:
+            newest = base.agg(F.max(BATCH_COLUMN)).scalar()
+            log = base.unionByName(log.where(F.col(BATCH_COLUMN) > newest))
+        else:
+            log = base.unionByName(log)
+    by_batch = [BATCH_COLUMN] if has_batch else []
     latest = newest_per_key(log, keys, (order or []) + by_batch)
     return latest.drop(BATCH_COLUMN)
+
+
+def compact_upsert_log(spark: SparkSession, path: str, keys: list[str], out: str,
+                       order: list[str] | None = None) -> str:
+    """Write the current table of the log at ``path`` to the new folder ``out``.
+
+    The snapshot keeps each row's batch id, so :func:`read_upsert_log` can
+    skip every batch it already contains.  Nothing is removed: the log and
+    older snapshots stay as they are.
+    """
+    log = spark.read.parquet(path)
+    by_batch = [BATCH_COLUMN] if BATCH_COLUMN in log.columns else []
+    newest_per_key(log, keys, (order or []) + by_batch).write.mode("errorifexists").parquet(out)
+    return out

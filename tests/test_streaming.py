@@ -100,3 +100,21 @@ def test_hourly_counts_and_triage_counts(spark):
     triage = {(r["host"], r["term"]): r["matches"] for r in
               read_upsert_log(spark, triage_out, ["host", "term"]).collect()}
     assert triage == {("h2", "error"): 2, ("h1", "error"): 2, ("h1", "warning"): 4, ("h2", "warning"): 4}
+
+
+def test_compacted_log_reads_the_same(spark):
+    from qsoline.streaming.sinks import compact_upsert_log
+
+    work = fresh_output_dir(spark, "test_stream_compact")
+    landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
+    schema = "tally_id long, key string, value int, reading double, recorded_at timestamp"
+    empty = spark.createDataFrame([], schema).schema
+    _land(spark, [(1, "a", 1, None, T0), (2, "b", 2, None, T0)], schema, join_path(landing, "c0"))
+    jobs.running_mean_by_key(parquet_stream(spark, join_path(landing, "*"), empty), out, ckpt).awaitTermination()
+    snap = compact_upsert_log(spark, out, ["key"], join_path(work, "snap"))
+    _land(spark, [(3, "a", 5, None, T0), (4, "c", 7, None, T0)], schema, join_path(landing, "c1"))
+    jobs.running_mean_by_key(parquet_stream(spark, join_path(landing, "*"), empty), out, ckpt).awaitTermination()
+    full = sorted(tuple(r) for r in read_upsert_log(spark, out, ["key"]).collect())
+    fast = sorted(tuple(r) for r in read_upsert_log(spark, out, ["key"], snapshot=snap).collect())
+    assert full == fast
+    assert {r[0]: r[1] for r in full} == {"a": 6, "b": 2, "c": 7}
