@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qsoline.functions.callsign import (callsign_prefix, prefix_index,
-                                        prefix_of_index)
+from qsoline.functions.callsign import callsign_prefix, prefix_index, prefix_of_index
 
 # A trailing administrative note on a country name, such as "(WRC-07)".
 _NOTE = r"\(WRC-[0-9]+\)$"
