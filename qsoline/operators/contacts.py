@@ -154,3 +154,10 @@ def corrections(contacts: DataFrame) -> DataFrame:
         (~first["callsign"].eqNullSafe(last["callsign"])).alias("callsign_changed"),
         (~(first["contactlat"].eqNullSafe(last["contactlat"])
            & first["contactlong"].eqNullSafe(last["contactlong"]))).alias("position_changed"))
+
+
+def station_activity(enriched: DataFrame) -> DataFrame:
+    """Per logging station (its position) and UTC day: contacts and distinct countries."""
+    return (enriched.groupBy("mylat", "mylong", utc_day(F.col("logged_at")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("contacts"),
+                 F.count_distinct("country").alias("countries")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from qsoline.functions.logline import parse_log_line
 from qsoline.functions.text import contains_term, matched_terms
-from qsoline.functions.timeparts import seconds_between, utc_hour
+from qsoline.functions.timeparts import seconds_between, utc_day, utc_hour
 
 ALERT_TERMS = ["error", "warning"]
 
@@ -79,6 +79,17 @@ def level_counts(lines: DataFrame) -> DataFrame:
     return parsed.groupBy("host", "level").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def component_errors(lines: DataFrame, error_level: str = "ERROR") -> DataFrame:
+    """Per component of structured lines and UTC day of their time: lines and error lines."""
+    parsed = parse_log_line(F.col("line"))
+    return (lines.select(parsed["component"].alias("component"),
+                         utc_day(parsed["event_time"]).alias("day"),
+                         (parsed["level"] == error_level).alias("_error"))
+            .where(F.col("component").isNotNull())
+            .groupBy("component", "day")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_error").alias("error_lines")))
+
+
 def late_lines(lines: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
     """Structured lines received more than ``max_delay_seconds`` after their time."""
     parsed = lines.select("line_id", "host", "received_at",

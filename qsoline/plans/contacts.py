@@ -298,3 +298,20 @@ SELECT contact_id, COUNT(DISTINCT revision) AS revisions, MIN(revision) AS first
          AS position_changed
 FROM contacts GROUP BY contact_id HAVING COUNT(DISTINCT revision) > 1
 """
+
+
+def contact_station_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per logging station and UTC day: latest contacts and distinct countries worked."""
+    latest = ops.latest_revisions(_contacts(spark, root).select(
+        "contact_id", "revision", "callsign", "mylat", "mylong", "logged_at"))
+    prefix_map = ranges.prefix_country_map(load_range_table(read_table(spark, root, "range_lines")))
+    return ops.station_activity(ranges.with_callsign_country(latest, prefix_map))
+
+
+CONTACT_STATION_ACTIVITY_SQL = f"""
+WITH pm AS ({PREFIX_COUNTRY_MAP_SQL}),
+l AS (SELECT *, {_SIGN_PREFIX_SQL} AS prefix FROM ({CONTACT_DEDUP_LATEST_SQL}) x)
+SELECT l.mylat, l.mylong, CAST(timezone('UTC', l.logged_at) AS DATE) AS day,
+       COUNT(*) AS contacts, COUNT(DISTINCT pm.country) AS countries
+FROM l LEFT JOIN pm ON l.prefix = pm.prefix GROUP BY ALL
+"""

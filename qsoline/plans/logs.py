@@ -224,6 +224,18 @@ WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000
 """
 
 
+def log_component_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Structured lines and ERROR-level lines per component and UTC day."""
+    return logs.component_errors(_lines(spark, root))
+
+
+LOG_COMPONENT_ERRORS_SQL = f"""
+SELECT component, CAST(timezone('UTC', event_time) AS DATE) AS day, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE level = 'ERROR') AS error_lines
+FROM ({_PARSED_SQL}) p WHERE component IS NOT NULL GROUP BY ALL
+"""
+
+
 def dedup_log_table(lines: DataFrame, out: str) -> DataFrame:
     """Write the de-duplicated log table (one row per file position) to ``out``."""
     logs.dedup_positions(lines).write.mode("errorifexists").parquet(out)
