@@ -70,7 +70,8 @@ def parse_lines(lines: DataFrame, keep=("line_id",)) -> DataFrame:
     Unstructured lines (blank, continuation, free text) keep their row with
     all four null.
     """
-    return lines.select(*keep, F.inline(F.array(parse_log_line(F.col("line")))))
+    parsed = lines.select(*keep, parse_log_line(F.col("line")).alias("_parsed"))
+    return parsed.select(*keep, "_parsed.*")
 
 
 def level_counts(lines: DataFrame) -> DataFrame:

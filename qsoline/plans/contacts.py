@@ -130,8 +130,9 @@ def contact_distance(spark: SparkSession, root: str) -> DataFrame:
 
 def coord_line_distance(spark: SparkSession, root: str) -> DataFrame:
     """Metres for each raw ``lon1,lat1,lon2,lat2`` line."""
-    coords = read_table(spark, root, "coord_lines").select(
-        "line_id", F.inline(F.array(parse_coordinate_line(F.col("line")))))
+    coords = (read_table(spark, root, "coord_lines")
+              .select("line_id", parse_coordinate_line(F.col("line")).alias("_c"))
+              .select("line_id", "_c.*"))
     return with_geodesic_distance(coords, lat1="lat1", lon1="lon1", lat2="lat2",
                                   lon2="lon2").select("line_id", "distance_m")
 
