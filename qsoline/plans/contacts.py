@@ -12,11 +12,15 @@ from qsoline.functions.geodesic import with_geodesic_distance
 from qsoline.operators import contacts as ops
 from qsoline.operators import ranges
 from qsoline.session import fresh_output_dir, join_path
+from qsoline.sources.bucketed import open_bucketed, save_bucketed
 from qsoline.sources.tables import read_table
 
 # Reports received before this instant form the stored table in the merge job;
 # later ones are the batch merged into it.
 MERGE_CUTOFF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
+# Buckets of the stored contact table; size them so one bucket fits a task
+# (for example a few hundred MB each) and keep the count for the table's life.
+CONTACT_TABLE_BUCKETS = 64
 
 
 def _contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -150,16 +154,24 @@ QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY revision DESC) = 1
 """
 
 
-def merge_into_table(spark: SparkSession, table_path: str, batch: DataFrame, out: str) -> DataFrame:
+def store_contact_table(latest: DataFrame, out: str, buckets: int = CONTACT_TABLE_BUCKETS) -> DataFrame:
+    """Store one-row-per-contact data as a contact table bucketed by contact id."""
+    return save_bucketed(latest, out, "contact_id", buckets)
+
+
+def merge_into_table(spark: SparkSession, table_path: str, batch: DataFrame, out: str,
+                     buckets: int = CONTACT_TABLE_BUCKETS) -> DataFrame:
     """Upsert ``batch`` into the contact table stored at ``table_path``, writing ``out``.
 
-    The stored table is never rewritten in place: the merged table is a new
-    folder, so a failed merge leaves the old table intact and a rerun starts
-    from it again.
+    The stored table is bucketed by contact id, so the merge shuffles only the
+    batch; the stored rows are joined bucket by bucket where they lie and the
+    merged table is written bucketed again without another shuffle.  The old
+    table is never rewritten in place: a failed merge leaves it intact and a
+    rerun starts from it again.
     """
-    merged = ops.merge_contacts(spark.read.parquet(table_path), batch)
-    merged.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    stored = open_bucketed(spark, table_path, "contact_id", buckets)
+    merged = ops.merge_contacts(stored, batch, partitions=buckets)
+    return save_bucketed(merged, out, "contact_id", buckets, repartition=False)
 
 
 def contact_table_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -168,8 +180,7 @@ def contact_table_merge(spark: SparkSession, root: str) -> DataFrame:
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
     base = fresh_output_dir(spark, "contact_table_merge")
     stored = join_path(base, "v0")
-    ops.latest_revisions(contacts.where(F.col("received_at") < cutoff)) \
-        .write.mode("errorifexists").parquet(stored)
+    store_contact_table(ops.latest_revisions(contacts.where(F.col("received_at") < cutoff)), stored)
     batch = contacts.where(F.col("received_at") >= cutoff)
     return merge_into_table(spark, stored, batch, join_path(base, "v1"))
 

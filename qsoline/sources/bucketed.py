@@ -1,0 +1,45 @@
+"""Tables stored bucketed by a key, so jobs that join or merge on it skip the shuffle.
+
+A bucketed table is a Parquet folder whose files are split by a hash of the key
+into a fixed number of buckets, registered in the session catalog so Spark
+knows the layout.  A join or merge on the key then reads each bucket as a
+ready-made partition and only the other side is shuffled.  The bucket count
+is part of the table: use the same one whenever the folder is opened.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _table_name(path: str) -> str:
+    return "qsoline_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:20]
+
+
+def save_bucketed(df: DataFrame, path: str, key: str, buckets: int,
+                  repartition: bool = True) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` bucketed and sorted by ``key``.
+
+    With ``repartition`` the rows are first hash-partitioned by the key, so each
+    task writes one file per bucket.  Pass ``False`` when ``df`` is already
+    partitioned by the key into ``buckets`` partitions (such as the output of a
+    merge with a bucketed table), which avoids shuffling it again.
+    """
+    data = df.repartition(buckets, key) if repartition else df
+    (data.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(_table_name(path)))
+    return df.sparkSession.table(_table_name(path))
+
+
+def open_bucketed(spark: SparkSession, path: str, key: str, buckets: int) -> DataFrame:
+    """The bucketed table stored in ``path``, registered in this session if needed."""
+    name = _table_name(path)
+    if not spark.catalog.tableExists(name):
+        schema = spark.read.parquet(path).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
+                  f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS "
+                  f"LOCATION '{path}'")
+    return spark.table(name)

@@ -36,12 +36,23 @@ def test_merge_never_lowers_a_revision(spark):
 
 def test_merge_job_writes_new_versions(spark, sf001):
     base = fresh_output_dir(spark, "test_merge")
-    stored = join_path(base, "v0")
     contacts = read_table(spark, sf001, "contacts")
-    ops.latest_revisions(contacts.where("revision = 1")).write.parquet(stored)
-    v1 = jobs.merge_into_table(spark, stored, contacts, join_path(base, "v1"))
+    jobs.store_contact_table(ops.latest_revisions(contacts.where("revision = 1")), join_path(base, "v0"))
+    v1 = jobs.merge_into_table(spark, join_path(base, "v0"), contacts, join_path(base, "v1"))
     v2 = jobs.merge_into_table(spark, join_path(base, "v1"), contacts, join_path(base, "v2"))
-    assert rows_of(v1.collect()) == rows_of(v2.collect())
+    expected = ops.latest_revisions(contacts)
+    assert rows_of(v1.collect()) == rows_of(v2.collect()) == rows_of(expected.collect())
+
+
+def test_merge_shuffles_only_the_batch(spark, sf001):
+    base = fresh_output_dir(spark, "test_merge_plan")
+    contacts = read_table(spark, sf001, "contacts")
+    stored = jobs.store_contact_table(ops.latest_revisions(contacts.where("revision = 1")),
+                                      join_path(base, "v0"))
+    plan = ops.merge_contacts(stored, contacts, partitions=jobs.CONTACT_TABLE_BUCKETS) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_enrich_job_is_repeatable(spark, odd):
