@@ -18,11 +18,6 @@ from qsoline.functions.jsonline import (PERSON_FIELDS, json_object_keys_or_null,
 
 # --- CSV -------------------------------------------------------------------
 
-def flag_csv_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``well_formed`` to every raw line."""
-    return lines.withColumn("well_formed", csv_line_is_well_formed(F.col(line)))
-
-
 def csv_records(lines: DataFrame, keep=("line_id", "file_name", "line_no"),
                 line: str = "line") -> DataFrame:
     """Well-formed lines as ``key, fields, n_fields``; the key is the first field."""
@@ -92,13 +87,6 @@ def csv_key_variants(records: DataFrame) -> DataFrame:
             .where(F.size("variants") > 1))
 
 
-def csv_json(records: DataFrame, keep=("line_id",)) -> DataFrame:
-    """Each record as JSON: ``{"key": first field, "values": the other fields}``."""
-    obj = F.struct(F.col("fields")[0].alias("key"),
-                   F.slice("fields", 2, F.size("fields") - 1).alias("values"))
-    return records.select(*keep, F.to_json(obj).alias("json"))
-
-
 # --- JSON Lines --------------------------------------------------------------
 
 def flag_json_lines(lines: DataFrame, line: str = "line") -> DataFrame:

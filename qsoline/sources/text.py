@@ -15,8 +15,3 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every text file under ``path`` as ``(file_name, line)``."""
     return (spark.read.text(path)
             .select(F.input_file_name().alias("file_name"), F.col("value").alias("line")))
-
-
-def write_text_lines(df: DataFrame, column: str, path: str) -> None:
-    """Write one string column as text files, one line per row, to a new folder."""
-    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)

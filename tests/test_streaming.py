@@ -118,3 +118,23 @@ def test_compacted_log_reads_the_same(spark):
     fast = sorted(tuple(r) for r in read_upsert_log(spark, out, ["key"], snapshot=snap).collect())
     assert full == fast
     assert {r[0]: r[1] for r in full} == {"a": 6, "b": 2, "c": 7}
+
+
+def test_raw_text_files_stream_in(spark):
+    import os
+
+    from qsoline.sources.streams import text_stream
+
+    work = fresh_output_dir(spark, "test_stream_raw_text")
+    landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    # Made-up log files landing one after the other.
+    for i, body in enumerate([b"a error\n\nb\n", b"c warning\r\nd"]):
+        with open(os.path.join(landing, f"f{i}.log"), "wb") as f:
+            f.write(body)
+    query = (text_stream(spark, landing, max_files_per_trigger=1)
+             .writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted(r["line"] for r in spark.read.parquet(out).collect())
+    assert got == ["", "a error", "b", "c warning", "d"]
