@@ -12,8 +12,8 @@ from qsoline.session import fresh_output_dir
 from qsoline.sources.tables import read_table
 from qsoline.sources.text import read_text_lines
 
-# Alert terms as the original triage program has them: both branches test "error".
-REFERENCE_TERMS = ["error", "error"]
+# Both branches test "error": every error line appears twice, warning-only lines never.
+ERROR_TWICE_TERMS = ["error", "error"]
 HEAD_ROWS = 10
 
 
@@ -58,12 +58,12 @@ SELECT line_id, 1, 'warning', line FROM log_lines WHERE contains(line, 'warning'
 """
 
 
-def log_triage_reference(spark: SparkSession, root: str) -> DataFrame:
-    """Triage with the original program's terms, ``error`` twice."""
-    return run_log_triage(_lines(spark, root), REFERENCE_TERMS).bag
+def log_triage_error_twice(spark: SparkSession, root: str) -> DataFrame:
+    """Triage with the term list ``error``, ``error``: each error line once per position."""
+    return run_log_triage(_lines(spark, root), ERROR_TWICE_TERMS).bag
 
 
-LOG_TRIAGE_REFERENCE_SQL = """
+LOG_TRIAGE_ERROR_TWICE_SQL = """
 SELECT line_id, 0 AS term_index, 'error' AS term, line FROM log_lines WHERE contains(line, 'error')
 UNION ALL
 SELECT line_id, 1, 'error', line FROM log_lines WHERE contains(line, 'error')

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL gives the same rows as DuckDB on the same tables."""
+"""Every job with DuckDB SQL beside it gives the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,job", CASES, ids=[c[1] for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, module, job):
+def test_job_matches_duckdb(spark, data_root, folder, module, job):
     root = f"{data_root}/{folder}"
     got = getattr(module, job)(spark, root).collect()
     expected = duck(root).execute(getattr(module, f"{job.upper()}_SQL")).fetchall()
