@@ -48,7 +48,7 @@ def parse_csv_lines(lines: DataFrame, keep=("line_id", "file_name", "line_no"),
                             F.when(~ok, F.col(line)).alias(line))
     return parsed.select(*keep, F.when(ok, "record").otherwise("reject").alias("status"),
                          F.col("fields")[0].alias("key"), "fields",
-                         F.size("fields").alias("n_fields"), line)
+                         F.when(ok, F.size("fields")).alias("n_fields"), line)
 
 
 def csv_counts(lines: DataFrame, line: str = "line") -> DataFrame:
