@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import math
 
 from pyspark.sql import functions as F
@@ -98,7 +100,9 @@ def test_json_export_round_trips(spark, sf001):
         assert all(obj[k] == latest[cid][k] for k in obj)
 
 
-def test_approximate_summaries(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_summaries(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     contacts = read_table(spark, sf001, "contacts").collect()
     exact = {(r["callsign"] or "").strip(" ").upper() for r in contacts} - {""}
     est = jobs.approx_distinct_callsigns(spark, sf001).first()["callsigns"]

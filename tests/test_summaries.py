@@ -83,7 +83,9 @@ def test_mean_map_matches_means(spark, sf001):
     assert jobs.mean_by_key_map(spark, sf001).first()["means"] == means
 
 
-def test_quantiles_within_rank_bound(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_within_rank_bound(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     tallies = read_table(spark, sf001, "tallies")
     values = {}
     for r in tallies.select("key", "reading").collect():
