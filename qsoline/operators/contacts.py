@@ -174,3 +174,11 @@ def station_activity(enriched: DataFrame) -> DataFrame:
     return (enriched.groupBy("mylat", "mylong", utc_day(F.col("logged_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("contacts"),
                  F.count_distinct("country").alias("countries")))
+
+
+def late_reports(contacts: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
+    """Reports received more than ``max_delay_seconds`` after the contact was logged."""
+    delay = seconds_between(F.col("received_at"), F.col("logged_at"))
+    return (contacts.select("contact_id", "revision", "callsign", "logged_at", "received_at",
+                            delay.alias("delay_seconds"))
+            .where(F.col("delay_seconds") > max_delay_seconds))

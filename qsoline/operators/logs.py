@@ -8,7 +8,7 @@ says so: blank lines and re-shipped copies count like any other row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qsoline.functions.logline import parse_log_line
@@ -116,6 +116,41 @@ def dedup_positions(lines: DataFrame) -> DataFrame:
             .select("line_id", *pos, "line", "copies"))
 
 
+def file_gaps(lines: DataFrame) -> DataFrame:
+    """Per (host, file_name): each run of missing line positions as ``gap_start..gap_end``.
+
+    A position is missing when it lies between 1 and the highest ``line_no``
+    collected for the file and no row has it.  The runs are found without
+    ordering a whole file in one task: positions are de-duplicated with a
+    partial aggregation, the ends and starts of collected runs are found with
+    anti-joins against the neighbouring position (shuffled by position, so a
+    huge file spreads over many tasks), and only those boundary rows, one pair
+    per gap, are ranked within their file to pair each run end with the next
+    run start.
+    """
+    f = ["host", "file_name"]
+    pos = lines.where(F.col("line_no") >= 1).select(*f, "line_no").distinct()
+    nxt = pos.select(*f, (F.col("line_no") - 1).alias("line_no"))
+    prv = pos.select(*f, (F.col("line_no") + 1).alias("line_no"))
+    # Last position of each collected run; the file's final run end pairs with no start.
+    run_ends = pos.join(nxt, f + ["line_no"], "left_anti")
+    # First position of each collected run (a file's first run counts too).
+    run_starts = pos.join(prv, f + ["line_no"], "left_anti")
+    by_file = Window.partitionBy(*f).orderBy("line_no")
+    ends = run_ends.select(*f, F.col("line_no").alias("end_at"),
+                           F.row_number().over(by_file).alias("_k"))
+    starts = run_starts.select(*f, F.col("line_no").alias("start_at"),
+                               F.row_number().over(by_file).alias("_k"))
+    inner = (ends.join(starts.withColumn("_k", F.col("_k") - 1), f + ["_k"], "inner")
+             .select(*f, (F.col("end_at") + 1).alias("gap_start"),
+                     (F.col("start_at") - 1).alias("gap_end")))
+    leading = (starts.where((F.col("_k") == 1) & (F.col("start_at") > 1))
+               .select(*f, F.lit(1).cast("bigint").alias("gap_start"),
+                       (F.col("start_at") - 1).alias("gap_end")))
+    return (inner.unionByName(leading)
+            .withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1))
+
+
 def hourly_counts(lines: DataFrame, term: str = "error") -> DataFrame:
     """Per (host, UTC hour of arrival): rows and rows containing ``term``."""
     return (lines.groupBy(F.col("host"), utc_hour(F.col("received_at")).alias("hour"))

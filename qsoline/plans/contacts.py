@@ -327,3 +327,15 @@ SELECT l.mylat, l.mylong, CAST(timezone('UTC', l.logged_at) AS DATE) AS day,
        COUNT(*) AS contacts, COUNT(DISTINCT pm.country) AS countries
 FROM l LEFT JOIN pm ON l.prefix = pm.prefix GROUP BY ALL
 """
+
+
+def late_contact_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Contact reports that reached the log more than an hour after the contact."""
+    return ops.late_reports(_contacts(spark, root))
+
+
+LATE_CONTACT_REPORTS_SQL = """
+SELECT contact_id, revision, callsign, logged_at, received_at,
+       CAST(epoch_us(received_at) - epoch_us(logged_at) AS DOUBLE) / 1e6 AS delay_seconds
+FROM contacts WHERE epoch_us(received_at) - epoch_us(logged_at) > 3600000000
+"""

@@ -236,6 +236,20 @@ FROM ({_PARSED_SQL}) p WHERE component IS NOT NULL GROUP BY ALL
 """
 
 
+def log_file_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of line positions missing from each collected log file."""
+    return logs.file_gaps(_lines(spark, root))
+
+
+LOG_FILE_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT host, file_name, line_no FROM log_lines WHERE line_no >= 1),
+l AS (SELECT *, lag(line_no, 1, 0) OVER (PARTITION BY host, file_name ORDER BY line_no) AS prev
+      FROM p)
+SELECT host, file_name, prev + 1 AS gap_start, line_no - 1 AS gap_end, line_no - prev - 1 AS missing
+FROM l WHERE line_no - prev > 1
+"""
+
+
 def dedup_log_table(lines: DataFrame, out: str) -> DataFrame:
     """Write the de-duplicated log table (one row per file position) to ``out``."""
     logs.dedup_positions(lines).write.mode("errorifexists").parquet(out)
