@@ -31,3 +31,14 @@ def parse_log_line(line: Column) -> Column:
     return F.struct(*[F.when(structured, part).alias(name) for part, name in (
         (event_time, "event_time"), (level, "level"), (component, "component"),
         (message, "message"))])
+
+
+# The message of a logged-contact event: "contact logged call=<sign> band=<band> mode=<mode>".
+CONTACT_EVENT_PATTERN = r"^contact logged call=(\S+) band=(\S+) mode=(\S+)$"
+
+
+def contact_event(message: Column) -> Column:
+    """``struct(call, band, mode)`` of a logged-contact message; null for other messages."""
+    hit = F.coalesce(message.rlike(CONTACT_EVENT_PATTERN), F.lit(False))
+    return F.when(hit, F.struct(*[F.regexp_extract(message, CONTACT_EVENT_PATTERN, i).alias(n)
+                                  for i, n in ((1, "call"), (2, "band"), (3, "mode"))]))

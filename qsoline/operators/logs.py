@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qsoline.functions.logline import parse_log_line
+from qsoline.functions.logline import contact_event, parse_log_line
 from qsoline.functions.text import contains_term, matched_terms
 from qsoline.functions.timeparts import seconds_between, utc_day, utc_hour
 
@@ -91,6 +91,20 @@ def component_errors(lines: DataFrame, error_level: str = "ERROR") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.count_if("_error").alias("error_lines")))
 
 
+def logged_contacts_by_band(lines: DataFrame) -> DataFrame:
+    """Per band and mode of logged-contact events: contacts and distinct call signs.
+
+    A contact is one file position (host, file_name, line_no), so re-shipped
+    copies of a line count once; call signs are compared upper-cased.
+    """
+    event = contact_event(parse_log_line(F.col("line"))["message"])
+    events = (lines.select("host", "file_name", "line_no", event.alias("_e"))
+              .where(F.col("_e").isNotNull()))
+    return (events.groupBy(F.col("_e.band").alias("band"), F.col("_e.mode").alias("mode"))
+            .agg(F.count_distinct("host", "file_name", "line_no").alias("contacts"),
+                 F.count_distinct(F.upper(F.col("_e.call"))).alias("callsigns")))
+
+
 def late_lines(lines: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
     """Structured lines received more than ``max_delay_seconds`` after their time."""
     parsed = lines.select("line_id", "host", "received_at",

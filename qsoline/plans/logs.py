@@ -236,6 +236,26 @@ FROM ({_PARSED_SQL}) p WHERE component IS NOT NULL GROUP BY ALL
 """
 
 
+def logged_contacts_by_band(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts and distinct call signs per band and mode, from logged-contact log events."""
+    return logs.logged_contacts_by_band(_lines(spark, root))
+
+
+LOGGED_CONTACTS_BY_BAND_SQL = f"""
+WITH e AS (
+  SELECT host, file_name, line_no,
+         regexp_extract(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$', 1) AS call,
+         regexp_extract(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$', 2) AS band,
+         regexp_extract(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$', 3) AS mode
+  FROM ({_PARSED_SQL}) p
+  WHERE regexp_matches(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$')
+)
+SELECT band, mode, COUNT(DISTINCT (host, file_name, line_no)) AS contacts,
+       COUNT(DISTINCT upper(call)) AS callsigns
+FROM e GROUP BY band, mode
+"""
+
+
 def log_file_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of line positions missing from each collected log file."""
     return logs.file_gaps(_lines(spark, root))
