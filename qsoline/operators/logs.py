@@ -105,6 +105,36 @@ def logged_contacts_by_band(lines: DataFrame) -> DataFrame:
                  F.count_distinct(F.upper(F.col("_e.call"))).alias("callsigns")))
 
 
+def logged_contact_events(lines: DataFrame) -> DataFrame:
+    """Logged-contact events, one per file position: host, file, line_no, call, band, mode."""
+    event = contact_event(parse_log_line(F.col("line"))["message"])
+    return (lines.select("host", "file_name", "line_no", event.alias("_e"))
+            .where(F.col("_e").isNotNull())
+            .groupBy("host", "file_name", "line_no")
+            .agg(F.first("_e").alias("_e"))
+            .select("host", "file_name", "line_no", "_e.call", "_e.band", "_e.mode"))
+
+
+def silences(lines: DataFrame, min_seconds: float = 3600.0) -> DataFrame:
+    """Per host, stretches longer than ``min_seconds`` between consecutive arrivals.
+
+    Exact, yet no host's lines are ordered in one task: arrivals are first
+    reduced to the first and last arrival per (host, hour), a partial
+    aggregation.  A silence longer than an hour can only lie between the last
+    arrival of one busy hour and the first of the next busy hour, so ordering
+    the busy hours of a host (at most one row per hour) is enough.
+    """
+    hours = (lines.groupBy("host", utc_hour(F.col("received_at")).alias("_hour"))
+             .agg(F.min("received_at").alias("_first"), F.max("received_at").alias("_last")))
+    w = Window.partitionBy("host").orderBy("_hour")
+    prev = hours.select("host", F.lag("_last").over(w).alias("silent_from"),
+                        F.col("_first").alias("silent_until"))
+    return (prev.where(F.col("silent_from").isNotNull())
+            .select("host", "silent_from", "silent_until",
+                    seconds_between(F.col("silent_until"), F.col("silent_from")).alias("seconds"))
+            .where(F.col("seconds") > min_seconds))
+
+
 def late_lines(lines: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
     """Structured lines received more than ``max_delay_seconds`` after their time."""
     parsed = lines.select("line_id", "host", "received_at",

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from qsoline.functions.coords import parse_coordinate_line
 from qsoline.functions.geodesic import with_geodesic_distance
 from qsoline.operators import contacts as ops
+from qsoline.operators import logs as log_ops
 from qsoline.operators import ranges
+from qsoline.plans.logs import PARSED_LOG_QUERY
 from qsoline.session import fresh_output_dir, join_path
 from qsoline.sources.bucketed import open_bucketed, save_bucketed
 from qsoline.sources.tables import read_table
@@ -339,3 +341,26 @@ SELECT contact_id, revision, callsign, logged_at, received_at,
        CAST(epoch_us(received_at) - epoch_us(logged_at) AS DOUBLE) / 1e6 AS delay_seconds
 FROM contacts WHERE epoch_us(received_at) - epoch_us(logged_at) > 3600000000
 """
+
+
+def logged_contact_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Logged-contact log events per band and call-sign country (null when unresolved)."""
+    events = log_ops.logged_contact_events(read_table(spark, root, "log_lines"))
+    located = ranges.with_callsign_country(events, _prefix_map(spark, root), callsign="call")
+    return (located.groupBy("band", "country")
+            .agg(F.count(F.lit(1)).alias("contacts"),
+                 F.count_distinct(F.upper(F.col("call"))).alias("callsigns")))
+
+
+_EVENT_RE = "'^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$'"
+
+LOGGED_CONTACT_COUNTRIES_SQL = f"""
+WITH m AS (SELECT DISTINCT host, file_name, line_no, message FROM ({PARSED_LOG_QUERY}) p),
+e AS (SELECT regexp_extract(message, {_EVENT_RE}, 1) AS callsign,
+             regexp_extract(message, {_EVENT_RE}, 2) AS band
+      FROM m WHERE regexp_matches(message, {_EVENT_RE})),
+pm AS ({PREFIX_COUNTRY_MAP_SQL}),
+c AS (SELECT *, {_SIGN_PREFIX_SQL} AS prefix FROM e)
+SELECT c.band, pm.country, COUNT(*) AS contacts, COUNT(DISTINCT upper(c.callsign)) AS callsigns
+FROM c LEFT JOIN pm ON c.prefix = pm.prefix GROUP BY ALL
+"""

@@ -180,7 +180,7 @@ FROM log_lines GROUP BY ALL
 # --- Parsing and de-duplication --------------------------------------------------
 
 _LOG_PATTERN_SQL = r"'(?s)^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3})Z ([A-Z]+) ([^: ]+): (.*)$'"
-_PARSED_SQL = f"""
+PARSED_LOG_QUERY = f"""
 SELECT *, regexp_matches(line, {_LOG_PATTERN_SQL}) AS ok,
        CASE WHEN regexp_matches(line, {_LOG_PATTERN_SQL}) THEN
          timezone('UTC', CAST(regexp_extract(line, {_LOG_PATTERN_SQL}, 1) AS TIMESTAMP)) END
@@ -200,7 +200,7 @@ def log_line_parse(spark: SparkSession, root: str) -> DataFrame:
     return logs.parse_lines(_lines(spark, root))
 
 
-LOG_LINE_PARSE_SQL = f"SELECT line_id, event_time, level, component, message FROM ({_PARSED_SQL}) p"
+LOG_LINE_PARSE_SQL = f"SELECT line_id, event_time, level, component, message FROM ({PARSED_LOG_QUERY}) p"
 
 
 def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +208,7 @@ def log_level_counts(spark: SparkSession, root: str) -> DataFrame:
     return logs.level_counts(_lines(spark, root))
 
 
-LOG_LEVEL_COUNTS_SQL = f"SELECT host, level, COUNT(*) AS lines FROM ({_PARSED_SQL}) p GROUP BY ALL"
+LOG_LEVEL_COUNTS_SQL = f"SELECT host, level, COUNT(*) AS lines FROM ({PARSED_LOG_QUERY}) p GROUP BY ALL"
 
 
 def late_log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +219,7 @@ def late_log_lines(spark: SparkSession, root: str) -> DataFrame:
 LATE_LOG_LINES_SQL = f"""
 SELECT line_id, host, event_time, received_at,
        CAST(epoch_us(received_at) - epoch_us(event_time) AS DOUBLE) / 1e6 AS delay_seconds
-FROM ({_PARSED_SQL}) p
+FROM ({PARSED_LOG_QUERY}) p
 WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000
 """
 
@@ -232,7 +232,7 @@ def log_component_errors(spark: SparkSession, root: str) -> DataFrame:
 LOG_COMPONENT_ERRORS_SQL = f"""
 SELECT component, CAST(timezone('UTC', event_time) AS DATE) AS day, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE level = 'ERROR') AS error_lines
-FROM ({_PARSED_SQL}) p WHERE component IS NOT NULL GROUP BY ALL
+FROM ({PARSED_LOG_QUERY}) p WHERE component IS NOT NULL GROUP BY ALL
 """
 
 
@@ -247,7 +247,7 @@ WITH e AS (
          regexp_extract(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$', 1) AS call,
          regexp_extract(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$', 2) AS band,
          regexp_extract(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$', 3) AS mode
-  FROM ({_PARSED_SQL}) p
+  FROM ({PARSED_LOG_QUERY}) p
   WHERE regexp_matches(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$')
 )
 SELECT band, mode, COUNT(DISTINCT (host, file_name, line_no)) AS contacts,
@@ -256,6 +256,20 @@ FROM e GROUP BY band, mode
 """
 
 
+def host_silence(spark: SparkSession, root: str) -> DataFrame:
+    """Per host, stretches of more than an hour between consecutive arrivals."""
+    return logs.silences(_lines(spark, root))
+
+
+HOST_SILENCE_SQL = """
+SELECT host, silent_from, silent_until,
+       CAST(epoch_us(silent_until) - epoch_us(silent_from) AS DOUBLE) / 1e6 AS seconds
+FROM (SELECT host, lag(received_at) OVER (PARTITION BY host ORDER BY received_at) AS silent_from,
+             received_at AS silent_until FROM log_lines) g
+WHERE epoch_us(silent_until) - epoch_us(silent_from) > 3600000000
+"""
+
+
 def log_file_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of line positions missing from each collected log file."""
     return logs.file_gaps(_lines(spark, root))
