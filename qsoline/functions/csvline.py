@@ -34,8 +34,14 @@ _BLANK_LINE = r"^\s*$"
 
 
 def csv_line_is_well_formed(line: Column) -> Column:
-    """True for a parseable, non-blank line; false for malformed or null lines."""
-    return F.coalesce(~line.rlike(_BLANK_LINE) & line.rlike(CSV_LINE_PATTERN), F.lit(False))
+    """True for a parseable, non-blank line; false for malformed or null lines.
+
+    A line without any double quote cannot leave a quote open, so only lines
+    with quotes are matched against the grammar.
+    """
+    quoted = line.contains('"')
+    parses = F.when(quoted, line.rlike(CSV_LINE_PATTERN)).otherwise(F.lit(True))
+    return F.coalesce(~line.rlike(_BLANK_LINE) & parses, F.lit(False))
 
 
 def _unquote(field: Column) -> Column:
@@ -48,7 +54,8 @@ def _unquote(field: Column) -> Column:
 def csv_fields(line: Column) -> Column:
     """All fields of a well-formed line, unquoted, as ``array<string>``.
 
-    Only meaningful where :func:`csv_line_is_well_formed` is true.
+    Only meaningful where :func:`csv_line_is_well_formed` is true.  Lines
+    without quotes are simply split at every comma.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_MATCH), 1)
-    return F.transform(raw, _unquote)
+    return F.when(line.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(line, ",", -1))
