@@ -8,6 +8,17 @@ modules of :mod:`qsoline.plans`) and ``<job>`` a function in it, for example
 tables as ``<name>.parquet``.  The result is written as Parquet to ``--out``
 (which must not exist yet) or, without it, the first ``--show`` rows are
 printed.  ``python -m qsoline list`` prints the available jobs.
+
+Streaming jobs run over a landing folder of Parquet files:
+
+    python -m qsoline stream <job> <landing> <out> <checkpoint> [--ranges FILE]
+                             [--every INTERVAL]
+
+``<job>`` is a function of :mod:`qsoline.streaming.jobs`; the schema is read
+from the files already landed.  Without ``--every`` the job processes what
+has landed and stops (run it again later to continue from the checkpoint);
+with ``--every "1 minute"`` it keeps running.  ``enrich_contact_stream``
+needs ``--ranges``, the range-line table.
 """
 
 from __future__ import annotations
@@ -32,7 +43,45 @@ def _jobs() -> dict[str, object]:
     return found
 
 
+STREAM_JOBS = ("ingest_text", "ingest_csv", "running_mean_by_key", "running_triage_counts",
+               "hourly_line_counts", "daily_contact_counts", "enrich_contact_stream")
+
+
+def run_stream(argv: list[str]) -> int:
+    """Start one streaming job and wait until it stops."""
+    parser = argparse.ArgumentParser(prog="python -m qsoline stream")
+    parser.add_argument("job", choices=STREAM_JOBS)
+    parser.add_argument("landing", help="folder (or glob) where Parquet files land")
+    parser.add_argument("out", help="output folder")
+    parser.add_argument("checkpoint", help="checkpoint folder")
+    parser.add_argument("--ranges", help="range-line Parquet table, for enrich_contact_stream")
+    parser.add_argument("--every", help="trigger interval; without it, process what has landed")
+    args = parser.parse_args(argv)
+    from qsoline.session import build_session
+    from qsoline.sources.streams import parquet_stream
+    from qsoline.streaming import jobs
+
+    spark = build_session()
+    stream = parquet_stream(spark, args.landing, spark.read.parquet(args.landing).schema)
+    trigger = {"processingTime": args.every} if args.every else None
+    if args.job == "enrich_contact_stream":
+        if not args.ranges:
+            parser.error("enrich_contact_stream needs --ranges")
+        from qsoline.operators.ranges import prefix_country_map
+        from qsoline.plans.contacts import load_range_table
+        prefix_map = prefix_country_map(load_range_table(spark.read.parquet(args.ranges)))
+        started = jobs.enrich_contact_stream(stream, prefix_map, args.out, args.checkpoint, trigger)
+    else:
+        started = getattr(jobs, args.job)(stream, args.out, args.checkpoint, trigger=trigger)
+    for query in (started if isinstance(started, tuple) else (started,)):
+        query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["stream"]:
+        return run_stream(argv[1:])
     parser = argparse.ArgumentParser(prog="python -m qsoline", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="<area>.<job>, or 'list'")
     parser.add_argument("root", nargs="?", help="folder with the input tables")

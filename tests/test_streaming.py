@@ -138,3 +138,17 @@ def test_raw_text_files_stream_in(spark):
     query.awaitTermination()
     got = sorted(r["line"] for r in spark.read.parquet(out).collect())
     assert got == ["", "a error", "b", "c warning", "d"]
+
+
+def test_command_line_stream(spark):
+    from qsoline.__main__ import main
+
+    work = fresh_output_dir(spark, "test_stream_cli")
+    landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
+    schema = "tally_id long, key string, value int, reading double, recorded_at timestamp"
+    _land(spark, [(1, "a", 2, None, T0), (2, "a", 4, None, T0)], schema, join_path(landing, "c0"))
+    assert main(["stream", "running_mean_by_key", join_path(landing, "*"), out, ckpt]) == 0
+    _land(spark, [(3, "b", 1, None, T0)], schema, join_path(landing, "c1"))
+    assert main(["stream", "running_mean_by_key", join_path(landing, "*"), out, ckpt]) == 0
+    got = {r["key"]: r["mean"] for r in read_upsert_log(spark, out, ["key"]).collect()}
+    assert got == {"a": 3.0, "b": 1.0}
