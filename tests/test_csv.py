@@ -120,3 +120,22 @@ def test_ingest_writes_records_and_rejects(spark, odd):
     assert (result.record_count, result.malformed_count) == (counts["records"], counts["malformed"])
     assert sorted(result.records.collect()) == sorted(records.csv_records(lines).collect())
     assert sorted(result.rejects.collect()) == sorted(records.csv_rejects(lines).collect())
+
+
+def test_random_lines_match_hand_parser(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    lines_strategy = st.lists(st.text(alphabet='a,"\\ \t', max_size=12), min_size=300, max_size=300)
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(lines_strategy)
+    def check(lines):
+        df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+        got = {r["line_id"]: (r["fields"] if r["ok"] else None) for r in df.select(
+            "line_id", csv_line_is_well_formed(F.col("line")).alias("ok"),
+            csv_fields(F.col("line")).alias("fields")).collect()}
+        for i, s in enumerate(lines):
+            assert got[i] == parse_by_hand(s), repr(s)
+
+    check()
