@@ -152,3 +152,24 @@ def test_command_line_stream(spark):
     assert main(["stream", "running_mean_by_key", join_path(landing, "*"), out, ckpt]) == 0
     got = {r["key"]: r["mean"] for r in read_upsert_log(spark, out, ["key"]).collect()}
     assert got == {"a": 3.0, "b": 1.0}
+
+
+def test_daily_counts_drop_late_and_repeated_reports(spark):
+    work = fresh_output_dir(spark, "test_stream_daily")
+    landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
+    schema = ("contact_id long, revision int, callsign string, contactlat double, contactlong double, "
+              "mylat double, mylong double, logged_at timestamp, received_at timestamp")
+    day = dt.timedelta(days=1)
+    # Made-up reports: contact 1 corrected and copied; contact 9 arrives five days late.
+    waves = [[(1, 1, "k1a", 0.0, 0.0, 0.0, 0.0, T0, T0), (2, 1, " K1A ", 0.0, 0.0, 0.0, 0.0, T0, T0)],
+             [(1, 2, "K1A", 0.0, 0.0, 0.0, 0.0, T0, T0 + day), (1, 2, "K1A", 0.0, 0.0, 0.0, 0.0, T0, T0 + day),
+              (3, 1, "W2B", 0.0, 0.0, 0.0, 0.0, T0 + 5 * day, T0 + 5 * day)],
+             [(9, 1, "W9Z", 0.0, 0.0, 0.0, 0.0, T0, T0 + 5 * day)]]
+    empty = spark.createDataFrame([], schema).schema
+    for i, wave in enumerate(waves):
+        _land(spark, wave, schema, join_path(landing, f"c{i}"))
+        jobs.daily_contact_counts(parquet_stream(spark, join_path(landing, "*"), empty,
+                                                 max_files_per_trigger=1), out, ckpt).awaitTermination()
+    got = {str(r["day"]): (r["contacts"], r["callsigns"]) for r in
+           jobs.read_daily_contact_counts(spark, out).collect()}
+    assert got == {"2026-01-01": (2, 1), "2026-01-06": (1, 1)}
