@@ -45,6 +45,7 @@ def test_key_variants(spark, odd):
 
 
 def test_key_variants_made_up(spark):
+    # Made-up CSV keys.
     recs = spark.createDataFrame([("Ab",), (" ab",), ("ab",), ("ab",), ("c",)], "key string")
     got = {r["normalized_key"]: (r["variants"], r["records"]) for r in records.csv_key_variants(recs).collect()}
     assert got == {"ab": ([" ab", "Ab", "ab"], 4)}

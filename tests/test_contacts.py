@@ -29,6 +29,7 @@ def test_merge_is_idempotent_and_order_free(spark, sf001):
 def test_merge_never_lowers_a_revision(spark):
     cols = "contact_id long, revision int, callsign string, contactlat double, contactlong double, " \
            "mylat double, mylong double, logged_at timestamp, received_at timestamp"
+    # Made-up contact reports for the test.
     stored = spark.createDataFrame([(1, 3, "K1A", 1.0, 1.0, 0.0, 0.0, None, None)], cols)
     batch = spark.createDataFrame([(1, 2, "K1B", 2.0, 2.0, 0.0, 0.0, None, None),
                                    (2, 1, "K2A", 2.0, 2.0, 0.0, 0.0, None, None)], cols)

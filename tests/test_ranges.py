@@ -22,6 +22,7 @@ def test_clean_and_lookup(spark):
     assert rows[2][3] == "Gamma, Islands" and rows[5][3] == "Zeta (North)"
     pmap = ranges.prefix_country_map(table)
     assert pmap.count() == 46656
+    # Made-up call signs, valid and malformed.
     facts = spark.createDataFrame([(s,) for s in ["3DM1A", "3dn1a", "ZZZ9", "K", "QA1", " K1A",
                                                   "ｋ1ABC", None, "K1A/P"]], "callsign string")
     got = {r["callsign"]: (r["prefix"], r["country"])

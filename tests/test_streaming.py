@@ -39,6 +39,7 @@ def test_text_ingest_exactly_once(spark):
     work = fresh_output_dir(spark, "test_stream_text")
     landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
     schema = "line_id long, host string, file_name string, line_no long, line string, received_at timestamp"
+    # Made-up log lines, with repeated text and blank lines.
     rows = [(i, "h", "f.log", i % 3, "same text" if i % 2 else "", T0) for i in range(10)]
     _land(spark, rows[:6], schema, join_path(landing, "c0"))
     stream = parquet_stream(spark, join_path(landing, "*"), spark.createDataFrame([], schema).schema,
@@ -78,6 +79,7 @@ def test_hourly_counts_and_triage_counts(spark):
     work = fresh_output_dir(spark, "test_stream_hourly")
     landing = join_path(work, "landing")
     schema = "line_id long, host string, file_name string, line_no long, line string, received_at timestamp"
+    # Made-up log lines from two hosts, twenty minutes apart.
     rows = [(i, "h1" if i % 2 else "h2", "f", i, "an error" if i % 3 == 0 else "warning only",
              T0 + dt.timedelta(minutes=20 * i)) for i in range(12)]
     _land(spark, rows[:6], schema, join_path(landing, "c0"))
