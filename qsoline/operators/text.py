@@ -20,9 +20,9 @@ def first_token(lines: DataFrame, order: str = "line_id", line: str = "line") ->
     Only lines with at least one token qualify, and their first token is at
     position 0, so this is a top-1 over lines rather than over exploded tokens.
     """
-    tokens = space_tokens(F.col(line))
-    return (lines.where(F.size(tokens) > 0)
-            .select(F.col(order), tokens[0].alias("token"))
+    tokens = lines.select(F.col(order), space_tokens(F.col(line)).alias("_t"))
+    return (tokens.where(F.size("_t") > 0)
+            .select(F.col(order), F.col("_t")[0].alias("token"))
             .orderBy(F.col(order).asc()).limit(1))
 
 
