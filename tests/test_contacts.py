@@ -67,7 +67,9 @@ def test_enrich_job_is_repeatable(spark, odd):
     assert a.count() == contacts.select("contact_id").distinct().count()
 
 
-def test_country_summary_adds_up(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_country_summary_adds_up(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     by_country = jobs.contacts_by_country(spark, sf001).collect()
     latest = jobs.contact_dedup_latest(spark, sf001).count()
     assert sum(r["contacts"] for r in by_country) == latest
