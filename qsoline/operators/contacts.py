@@ -182,3 +182,35 @@ def late_reports(contacts: DataFrame, max_delay_seconds: float = 3600.0) -> Data
     return (contacts.select("contact_id", "revision", "callsign", "logged_at", "received_at",
                             delay.alias("delay_seconds"))
             .where(F.col("delay_seconds") > max_delay_seconds))
+
+
+def reconcile_with_events(latest: DataFrame, events: DataFrame,
+                          tolerance_seconds: int = 600) -> DataFrame:
+    """Per UTC day of logging: contacts, and those with a matching logged-contact event.
+
+    A contact matches when an event has the same normalised call sign and a
+    time within ``tolerance_seconds`` of ``logged_at``.  This range join is an
+    equi-join on (call sign, time bucket of the tolerance's width): each
+    contact probes its own bucket and the two neighbours, and the exact time
+    test runs on those pairs only.  The bucket in the key spreads a busy call
+    sign over many tasks, and no pair outside the tolerance window is formed.
+    """
+    width = F.lit(tolerance_seconds)
+    contacts = latest.select(
+        "contact_id", utc_day(F.col("logged_at")).alias("day"), "logged_at",
+        normalized_callsign(F.col("callsign")).alias("sign"),
+        F.floor(F.unix_seconds(F.col("logged_at")) / width).alias("_b"))
+    probes = contacts.select("contact_id", "day", "logged_at", "sign",
+                             F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1))
+                             .alias("_bucket"))
+    marks = events.select(normalized_callsign(F.col("call")).alias("_sign"),
+                          F.col("event_time"),
+                          F.floor(F.unix_seconds(F.col("event_time")) / width).alias("_ebucket"))
+    pairs = probes.join(marks, (probes["sign"] == marks["_sign"])
+                        & (probes["_bucket"] == marks["_ebucket"]), "left")
+    close = F.abs(seconds_between(F.col("event_time"), F.col("logged_at"))) <= tolerance_seconds
+    per_contact = (pairs.groupBy("contact_id", "day")
+                   .agg(F.max(F.coalesce(close, F.lit(False))).alias("_matched")))
+    return (per_contact.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("contacts"), F.count_if("_matched").alias("matched"))
+            .withColumn("unmatched", F.col("contacts") - F.col("matched")))

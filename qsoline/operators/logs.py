@@ -106,13 +106,15 @@ def logged_contacts_by_band(lines: DataFrame) -> DataFrame:
 
 
 def logged_contact_events(lines: DataFrame) -> DataFrame:
-    """Logged-contact events, one per file position: host, file, line_no, call, band, mode."""
-    event = contact_event(parse_log_line(F.col("line"))["message"])
-    return (lines.select("host", "file_name", "line_no", event.alias("_e"))
+    """Logged-contact events, one per file position: host, file, line_no, time, call, band, mode."""
+    parsed = parse_log_line(F.col("line"))
+    event = contact_event(parsed["message"])
+    return (lines.select("host", "file_name", "line_no", parsed["event_time"].alias("event_time"),
+                         event.alias("_e"))
             .where(F.col("_e").isNotNull())
             .groupBy("host", "file_name", "line_no")
-            .agg(F.first("_e").alias("_e"))
-            .select("host", "file_name", "line_no", "_e.call", "_e.band", "_e.mode"))
+            .agg(F.first("event_time").alias("event_time"), F.first("_e").alias("_e"))
+            .select("host", "file_name", "line_no", "event_time", "_e.call", "_e.band", "_e.mode"))
 
 
 def silences(lines: DataFrame, min_seconds: float = 3600.0) -> DataFrame:

@@ -364,3 +364,29 @@ c AS (SELECT *, {_SIGN_PREFIX_SQL} AS prefix FROM e)
 SELECT c.band, pm.country, COUNT(*) AS contacts, COUNT(DISTINCT upper(c.callsign)) AS callsigns
 FROM c LEFT JOIN pm ON c.prefix = pm.prefix GROUP BY ALL
 """
+
+
+def contact_log_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, latest contacts with and without a logged-contact log event within 10 minutes."""
+    events = log_ops.logged_contact_events(read_table(spark, root, "log_lines"))
+    latest = ops.latest_revisions(_contacts(spark, root).select(
+        "contact_id", "revision", "callsign", "logged_at"))
+    return ops.reconcile_with_events(latest, events)
+
+
+CONTACT_LOG_RECONCILIATION_SQL = f"""
+WITH m AS (SELECT DISTINCT host, file_name, line_no, event_time, message FROM ({PARSED_LOG_QUERY}) p),
+e AS (SELECT CASE WHEN upper(trim(regexp_extract(message, {_EVENT_RE}, 1), ' ')) <> ''
+                  THEN upper(trim(regexp_extract(message, {_EVENT_RE}, 1), ' ')) END AS sign,
+             event_time
+      FROM m WHERE regexp_matches(message, {_EVENT_RE})),
+l AS (SELECT contact_id, CAST(timezone('UTC', logged_at) AS DATE) AS day, logged_at,
+             CASE WHEN upper(trim(callsign, ' ')) <> '' THEN upper(trim(callsign, ' ')) END AS sign
+      FROM ({CONTACT_DEDUP_LATEST_SQL}) x),
+f AS (SELECT l.day, EXISTS (SELECT 1 FROM e WHERE e.sign = l.sign
+              AND abs(epoch_us(e.event_time) - epoch_us(l.logged_at)) <= 600000000) AS matched
+      FROM l)
+SELECT day, COUNT(*) AS contacts, COUNT(*) FILTER (WHERE matched) AS matched,
+       COUNT(*) - COUNT(*) FILTER (WHERE matched) AS unmatched
+FROM f GROUP BY day
+"""

@@ -49,3 +49,35 @@ def test_key_variants_made_up(spark):
     recs = spark.createDataFrame([("Ab",), (" ab",), ("ab",), ("ab",), ("c",)], "key string")
     got = {r["normalized_key"]: (r["variants"], r["records"]) for r in records.csv_key_variants(recs).collect()}
     assert got == {"ab": ([" ab", "Ab", "ab"], 4)}
+
+
+def test_reconciliation_range_join(spark):
+    import datetime as dt
+
+    from qsoline.operators import contacts as ops
+
+    t0 = dt.datetime(2026, 1, 1, 0, 9, 59, tzinfo=dt.timezone.utc)
+    sec = dt.timedelta(seconds=1)
+    # Made-up contacts and logged-contact events around the 600-second tolerance.
+    contacts = [(1, "K1A", t0), (2, "k1a ", t0 + 5000 * sec), (3, "W2B", t0), (4, None, t0),
+                (5, "W2B", t0 + 86400 * sec), (6, "Z9Z", t0)]
+    events = [("K1A", t0 + 600 * sec), ("K1A", t0 + 5601 * sec), ("w2b", t0 - 599 * sec),
+              ("W2B", t0 + 86400 * sec + 1 * sec), ("Z9Z", t0 + 601 * sec)]
+    latest = spark.createDataFrame(contacts, "contact_id long, callsign string, logged_at timestamp")
+    ev = spark.createDataFrame(events, "call string, event_time timestamp")
+    got = {str(r["day"]): (r["contacts"], r["matched"], r["unmatched"])
+           for r in ops.reconcile_with_events(latest, ev).collect()}
+
+    def matched(sign, at):
+        if sign is None or not sign.strip(" "):
+            return False
+        return any(c.strip(" ").upper() == sign.strip(" ").upper() and abs((t - at).total_seconds()) <= 600
+                   for c, t in events)
+
+    expected = {}
+    for cid, sign, at in contacts:
+        e = expected.setdefault(str(at.date()), [0, 0])
+        e[0] += 1
+        e[1] += matched(sign, at)
+    assert got == {d: (n, m, n - m) for d, (n, m) in expected.items()}
+    assert got["2026-01-01"] == (5, 2, 3)
