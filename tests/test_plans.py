@@ -46,3 +46,9 @@ def test_filters_reach_the_scan(spark, sf001):
     from pyspark.sql import functions as F
     df = logs.log_filter(spark, sf001).where(F.col("line_id") > 5)
     assert "PushedFilters: [IsNotNull(line_id), GreaterThan(line_id,5)" in plan(df)
+
+
+def test_reconciliation_is_an_equi_join(spark, sf001):
+    p = plan(contacts.contact_log_reconciliation(spark, sf001))
+    assert "NestedLoop" not in p and "Cartesian" not in p
+    assert "SortMergeJoin" in p or "BroadcastHashJoin" in p or "ShuffledHashJoin" in p
