@@ -140,10 +140,11 @@ SUFFIX_PATTERN = r"/([^/]*)$"
 
 def suffix_counts(latest: DataFrame) -> DataFrame:
     """Per call-sign suffix (text after the last ``/``, null when none): contacts and stations."""
-    sign = normalized_callsign(F.col("callsign"))
+    signs = (latest.select(normalized_callsign(F.col("callsign")).alias("_sign"))
+             .where(F.col("_sign").isNotNull()))
+    sign = F.col("_sign")
     suffix = F.when(sign.contains("/"), F.regexp_extract(sign, SUFFIX_PATTERN, 1))
-    return (latest.where(sign.isNotNull())
-            .groupBy(suffix.alias("suffix"))
+    return (signs.groupBy(suffix.alias("suffix"))
             .agg(F.count(F.lit(1)).alias("contacts"), F.count_distinct(sign).alias("callsigns")))
 
 
