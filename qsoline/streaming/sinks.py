@@ -45,7 +45,8 @@ def read_upsert_log(spark: SparkSession, path: str, keys: list[str],
     has no batch column and is resolved by ``order`` alone.  With ``snapshot``
     (written by :func:`compact_upsert_log`), only log batches newer than the
     snapshot are read next to it, so reads stay proportional to the table
-    plus the recent batches instead of the whole history.
+    plus the recent batches instead of the whole history.  A log without batch
+    ids cannot be cut this way; the snapshot is then only a resolved copy.
     """
     log = spark.read.parquet(path)
     has_batch = BATCH_COLUMN in log.columns

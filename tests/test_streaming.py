@@ -175,3 +175,19 @@ def test_daily_counts_drop_late_and_repeated_reports(spark):
     got = {str(r["day"]): (r["contacts"], r["callsigns"]) for r in
            jobs.read_daily_contact_counts(spark, out).collect()}
     assert got == {"2026-01-01": (2, 1), "2026-01-06": (1, 1)}
+
+
+def test_compacting_a_revision_ordered_log(spark):
+    from qsoline.streaming.sinks import compact_upsert_log
+
+    work = fresh_output_dir(spark, "test_compact_revisions")
+    log, snap = join_path(work, "log"), join_path(work, "snap")
+    # Made-up enriched contact rows, appended in arrival order.
+    schema = "contact_id long, revision int, callsign string"
+    spark.createDataFrame([(1, 1, "a"), (1, 3, "c"), (2, 1, "x")], schema).write.parquet(log)
+    compact_upsert_log(spark, log, ["contact_id"], snap, order=["revision"])
+    spark.createDataFrame([(1, 2, "b"), (2, 2, "y")], schema).write.mode("append").parquet(log)
+    full = sorted(tuple(r) for r in read_upsert_log(spark, log, ["contact_id"], order=["revision"]).collect())
+    fast = sorted(tuple(r) for r in read_upsert_log(spark, log, ["contact_id"], order=["revision"],
+                                                    snapshot=snap).collect())
+    assert full == fast == [(1, 3, "c"), (2, 2, "y")]
