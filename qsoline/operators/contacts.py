@@ -15,10 +15,6 @@ from qsoline.functions.callsign import normalized_callsign
 from qsoline.functions.geodesic import with_geodesic_distance
 from qsoline.functions.timeparts import seconds_between, utc_day
 
-CONTACT_COLUMNS = ["contact_id", "revision", "callsign", "contactlat", "contactlong",
-                   "mylat", "mylong", "logged_at", "received_at"]
-
-
 def latest_revisions(contacts: DataFrame, key: str = "contact_id",
                      revision: str = "revision") -> DataFrame:
     """One row per contact: the row with the highest revision.
