@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from qsoline.functions.callsign import PREFIX_COUNT
 from qsoline.operators import ranges
 from qsoline.plans import contacts as jobs
 
@@ -21,7 +22,7 @@ def test_clean_and_lookup(spark):
     assert rows[1] == (2, "3DM", "3DZ", "Beta")
     assert rows[2][3] == "Gamma, Islands" and rows[5][3] == "Zeta (North)"
     pmap = ranges.prefix_country_map(table)
-    assert pmap.count() == 46656
+    assert pmap.count() == PREFIX_COUNT == 46656
     # Made-up call signs, valid and malformed.
     facts = spark.createDataFrame([(s,) for s in ["3DM1A", "3dn1a", "ZZZ9", "K", "QA1", " K1A",
                                                   "ｋ1ABC", None, "K1A/P"]], "callsign string")
