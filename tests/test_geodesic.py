@@ -106,3 +106,15 @@ def test_coordinate_lines(spark):
 def test_coord_line_job_covers_every_line(spark, odd):
     got = jobs.coord_line_distance(spark, odd)
     assert got.count() == read_table(spark, odd, "coord_lines").count()
+
+
+def test_filtering_on_the_distance_plans_quickly(spark, sf001):
+    import time
+
+    c = read_table(spark, sf001, "contacts")
+    d = with_geodesic_distance(c, "contactlat", "contactlong", "mylat", "mylong")
+    start = time.perf_counter()
+    far = d.where(F.col("distance_m") > 10_000_000).count()
+    missing = d.where(F.col("distance_m").isNull()).count()
+    assert time.perf_counter() - start < 60
+    assert far > 0 and missing > 0
