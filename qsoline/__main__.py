@@ -69,7 +69,8 @@ def run_stream(argv: list[str]) -> int:
             parser.error("enrich_contact_stream needs --ranges")
         from qsoline.operators.ranges import prefix_country_map
         from qsoline.plans.contacts import load_range_table
-        prefix_map = prefix_country_map(load_range_table(spark.read.parquet(args.ranges)))
+        # Joined to every micro-batch: keep the bounded map (46,656 rows) cached.
+        prefix_map = prefix_country_map(load_range_table(spark.read.parquet(args.ranges))).cache()
         started = jobs.enrich_contact_stream(stream, prefix_map, args.out, args.checkpoint, trigger)
     else:
         started = getattr(jobs, args.job)(stream, args.out, args.checkpoint, trigger=trigger)
