@@ -191,3 +191,16 @@ def test_compacting_a_revision_ordered_log(spark):
     fast = sorted(tuple(r) for r in read_upsert_log(spark, log, ["contact_id"], order=["revision"],
                                                     snapshot=snap).collect())
     assert full == fast == [(1, 3, "c"), (2, 2, "y")]
+
+
+def test_command_line_enrichment_stream(spark, odd):
+    from qsoline.__main__ import main
+
+    work = fresh_output_dir(spark, "test_stream_cli_enrich")
+    landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
+    contacts = spark.read.parquet(f"{odd}/contacts.parquet")
+    contacts.coalesce(1).write.parquet(join_path(landing, "c0"))
+    assert main(["stream", "enrich_contact_stream", join_path(landing, "*"), out, ckpt,
+                 "--ranges", f"{odd}/range_lines.parquet"]) == 0
+    got = read_upsert_log(spark, out, ["contact_id"], order=["revision"])
+    assert got.count() == contacts.select("contact_id").distinct().count()
