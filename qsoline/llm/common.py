@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +55,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
         texts = texts.where(F.length("text") <= max_chars)
     # at most 2 * per_class rows of three numbers
     return texts.join(F.broadcast(rows), "doc_id")
+
+
+def byte_slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes of text, at least one row each.
+
+    Bounds the memory of vectorised work on a batch that holds very long texts.
+    """
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths, dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(part, prepend=-1)) if len(texts) else []
+    for start, end in zip(starts, [*starts[1:], len(texts)], strict=True):
+        yield texts.slice(start, end - start)
