@@ -30,7 +30,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CACHED_WORDS = 400_000
 
 # Unicode white space.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # How byte-level vocabularies split text: contractions, then letters, digits or
 # symbols with at most one space before them, then white space.
 _WORDS = regex.compile(
