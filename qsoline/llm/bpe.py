@@ -21,13 +21,16 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from qsoline.llm.packing import tokenizer_definition
+from qsoline.llm.vocabularies import byte_characters, tokenizer_definition
 from qsoline.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+
+_ROUND_TRIP = StructType([StructField("ids", ArrayType(IntegerType())),
+                          StructField("decoded", StringType())])
 
 # Unicode white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -40,17 +43,6 @@ _WORDS = regex.compile(
 _STRETCHES = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in the vocabulary.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take
-    the characters from 256 on, in order.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
-
-
 class ByteBpe:
     """A byte-level BPE vocabulary read from its JSON definition."""
 
@@ -149,37 +141,42 @@ def byte_bpe(definition: str) -> ByteBpe:
     return _loaded[definition]
 
 
-def encode(text: Column, definition: Broadcast) -> Column:
-    """Token ids of each text as an array of integers."""
+def _id_lists(bpe: ByteBpe, texts: pa.Array) -> pa.ListArray:
+    found = [bpe.encode(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(
+        np.concatenate(found) if found else [], pa.int32()))
 
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def ids(texts: pa.Array) -> pa.Array:
-        bpe = byte_bpe(definition.value)
-        found = [bpe.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(
-            np.concatenate(found) if found else [], pa.int32()))
 
-    return ids(text)
+def _texts(bpe: ByteBpe, ids: pa.ListArray) -> pa.Array:
+    return pa.array([bpe.decode(a.values.to_numpy().tolist() if a.is_valid else []) for a in ids], pa.string())
+
+
+def encode(text: Column, definition: Broadcast) -> Column:
+    """Token ids of each text as an array of integers."""
+    return F.arrow_udf(lambda t: _id_lists(byte_bpe(definition.value), t), ArrayType(IntegerType()))(text)
 
 
 def decode(ids: Column, definition: Broadcast) -> Column:
     """The text of each array of token ids."""
+    return F.arrow_udf(lambda i: _texts(byte_bpe(definition.value), i), StringType())(ids)
+
+
+def round_trip(text: Column, definition: Broadcast) -> Column:
+    """``struct(ids, decoded)``: the token ids of each text and the text they stand for."""
 
-    @F.arrow_udf(StringType())
-    def texts(arrays: pa.Array) -> pa.Array:
+    def both(texts: pa.Array) -> pa.Array:
         bpe = byte_bpe(definition.value)
-        return pa.array([bpe.decode(a.values.to_pylist() if a.is_valid else []) for a in arrays],
-                        pa.string())
+        ids = _id_lists(bpe, texts)
+        return pa.StructArray.from_arrays([ids, _texts(bpe, ids)], names=["ids", "decoded"])
 
-    return texts(ids)
+    return F.arrow_udf(both, _ROUND_TRIP)(text)
 
 
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """Per row: ``doc_id, ids, decoded``, the text that the ids stand for."""
     sent = docs.sparkSession.sparkContext.broadcast(definition)  # a few MB, whatever the corpus
-    return (docs.select("doc_id", encode(F.col("text"), sent).alias("ids"))
-            .select("doc_id", "ids", decode(F.col("ids"), sent).alias("decoded")))
+    return docs.select("doc_id", round_trip(F.col("text"), sent).alias("t")).select("doc_id", "t.*")
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
