@@ -12,30 +12,53 @@ A null or empty text is packed as its end token alone.  Rows that repeat a
 
 from __future__ import annotations
 
-import os
+import json
 import re
+from array import array
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from qsoline.llm.vocabularies import byte_characters, tokenizer_definition
 from qsoline.sources.tables import read_table
 
 MAX_LENGTH = 2048
 END_TOKEN = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 _PIECES = ArrayType(StructType([StructField("start", LongType()), StructField("length", LongType()),
+                                StructField("doc_tokens", LongType()),
                                 StructField("tokens", BinaryType())]))
 # White space to Python but ordinary characters to the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+def letter_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """A faster encoder with the same ids for words of lower-case letters.
+
+    It joins whichever neighbours form the token of lowest id.  That is what the
+    merges do when ids follow their order and every token is built by its own
+    merges, as in any vocabulary that was trained.  Byte 0 stands for the word end.
+    """
+    model = json.loads(tokenizer.to_str())["model"]
+    ids, end = model["vocab"], model["end_of_word_suffix"]
+    merged = [ids["".join(pair)] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the vocabulary is not in the order of its merges")
+    bytes_of = {c: bytes([b]) for b, c in enumerate(byte_characters())}
+    ranks = {b"".join(map(bytes_of.get, token.removesuffix(end))) + b"\0" * token.endswith(end): i
+             for token, i in ids.items() if set(token.removesuffix(end)) <= bytes_of.keys()}
+    return tiktoken.Encoding("letters", pat_str=r"[^\x00]*\x00", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordTokens(dict):
     """Token ids of words between white space, as packed 32-bit integers.
 
@@ -46,6 +69,7 @@ class WordTokens(dict):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self._tokenizer = tokenizer
+        self._letters = letter_encoder(tokenizer)
         self._older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
@@ -56,7 +80,11 @@ class WordTokens(dict):
         if found is None:
             if word[-1] in ".," and word[:-1].isalpha():
                 found = self[word[:-1]] + self[word[-1]]
-            elif word.isascii() and word.isalpha() and not word.islower():
+            elif not word.isalpha():
+                found = self._encode(word)
+            elif word.islower() and is_normalized("NFC", word):
+                found = array("I", self._letters.encode_ordinary(word + "\0")).tobytes()
+            elif word.isascii():
                 found = self[word.lower()]
             else:
                 found = self._encode(word)
@@ -99,7 +127,7 @@ def binary_lengths(total: int, longest: int = MAX_LENGTH) -> list[int]:
 
 def pieces(text: Column, definition: Broadcast, longest: int = MAX_LENGTH,
            end_token: int = END_TOKEN) -> Column:
-    """Array of ``(start, length, tokens)``; tokens are little-endian 32-bit integers."""
+    """Array of ``(start, length, doc_tokens, tokens)``; tokens are little-endian 32-bit integers."""
     if longest < 1 or longest & longest - 1:
         raise ValueError("the longest sequence must be a power of two")
     end = np.array([end_token], "<u4").tobytes()
@@ -107,30 +135,25 @@ def pieces(text: Column, definition: Broadcast, longest: int = MAX_LENGTH,
     @F.arrow_udf(_PIECES)
     def cut(texts: pa.Array) -> pa.Array:
         words = word_tokens(definition.value)
-        starts, lengths, tokens, ends = [], [], [], [0]
+        starts, lengths, totals, tokens, ends = [], [], [], [], [0]
         for text in texts:
             ids = words.text_tokens(text.as_py() or "") + end
             at = 0
             for n in binary_lengths(len(ids) // 4, longest):
                 starts.append(at)
                 lengths.append(n)
+                totals.append(len(ids) // 4)
                 tokens.append(ids[4 * at:4 * (at + n)])
                 at += n
             ends.append(len(starts))
         found = pa.StructArray.from_arrays(
-            [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(tokens, pa.binary())],
-            names=["start", "length", "tokens"])
+            [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(totals, pa.int64()),
+             pa.array(tokens, pa.binary())], names=["start", "length", "doc_tokens", "tokens"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
     return cut(text)
 
 
-def tokenizer_definition(folder: str | None, file: str) -> str:
-    """Text of a tokenizer's JSON file; the folder defaults to ``TOKENIZER_DIR``."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
-        return f.read()
-
-
 def pack_documents(docs: DataFrame, definition: str, longest: int = MAX_LENGTH,
                    end_token: int = END_TOKEN) -> DataFrame:
     """One row per sequence: ``doc_id, start, length, doc_tokens, sequence_id, offset, tokens``.
@@ -140,9 +163,7 @@ def pack_documents(docs: DataFrame, definition: str, longest: int = MAX_LENGTH,
     to get one folder per sequence length.
     """
     sent = docs.sparkSession.sparkContext.broadcast(definition)  # a few MB, whatever the corpus
-    cut = docs.select("doc_id", pieces(F.col("text"), sent, longest, end_token).alias("pieces"))
-    last = F.element_at("pieces", -1)
-    return (cut.select("doc_id", (last["start"] + last["length"]).alias("doc_tokens"), F.inline("pieces"))
+    return (docs.select("doc_id", F.inline(pieces(F.col("text"), sent, longest, end_token)))
             .select("doc_id", "start", "length", "doc_tokens",
                     F.monotonically_increasing_id().alias("sequence_id"),
                     F.lit(0).cast("bigint").alias("offset"), "tokens"))
