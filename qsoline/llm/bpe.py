@@ -27,7 +27,7 @@ from qsoline.llm.vocabularies import byte_characters, tokenizer_definition
 from qsoline.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 350_000
 
 _ROUND_TRIP = StructType([StructField("ids", ArrayType(IntegerType())),
                           StructField("decoded", StringType())])

@@ -32,7 +32,7 @@ from qsoline.sources.tables import read_table
 MAX_LENGTH = 2048
 END_TOKEN = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 100_000
+CACHED_WORDS = 120_000
 
 _PIECES = ArrayType(StructType([StructField("start", LongType()), StructField("length", LongType()),
                                 StructField("doc_tokens", LongType()),

@@ -31,8 +31,8 @@ from qsoline.sources.tables import read_table
 WINDOW, STRIDE = 32, 16
 SEQUENCE_BYTES = (5, 7)  # lengths of the character sequences, in UTF-8 bytes
 TABLE_BITS = 19
-TRAINING_ROWS_PER_LABEL = 4000
-TRAINING_MAX_CHARS = 20_000
+TRAINING_ROWS_PER_LABEL = 3000
+TRAINING_MAX_CHARS = 10_000
 THRESHOLD = 0.3
 HELD_OUT = (4, 2)  # folds, held-out fold
 
