@@ -14,12 +14,14 @@ def json_object_keys_or_null(line: Column) -> Column:
     """Top-level keys of a line that holds one JSON object; null for anything else.
 
     Blank lines, arrays, scalars such as ``null`` and truncated objects give
-    null.  The trimmed line must also start with ``{`` and end with ``}``, so
-    trailing text after the object is rejected.
+    null, and so does a line with anything but white space around the object or
+    with single quotes around its strings.
     """
-    keys = F.json_object_keys(line)
-    trimmed = F.trim(line)
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), keys)
+    one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    closed = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), line, F.lit("}")))) == 1
+    strict = F.from_json(line, "_malformed STRING", {"allowSingleQuotes": "false",
+                                                     "columnNameOfCorruptRecord": "_malformed"})
+    return F.when(one_value & closed & strict["_malformed"].isNull(), F.json_object_keys(line))
 
 
 def person_struct(line: Column) -> Column:

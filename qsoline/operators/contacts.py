@@ -29,22 +29,16 @@ def latest_revisions(contacts: DataFrame, key: str = "contact_id",
 
 
 def merge_contacts(target: DataFrame, batch: DataFrame, key: str = "contact_id",
-                   revision: str = "revision", partitions: int | None = None) -> DataFrame:
+                   revision: str = "revision") -> DataFrame:
     """Upsert ``batch`` into ``target`` by contact id, the higher revision winning.
 
     ``target`` holds one row per contact.  New ids are inserted, a stored row is
     replaced only by a higher revision, and copies or lower revisions change
     nothing, so applying the same batch again gives the same table.  The batch
     is reduced to its latest revisions and full-outer-joined to the target.
-    When the target is bucketed by the key into ``partitions`` buckets, give
-    that count: the batch is then partitioned to match and the target side of
-    the join is not shuffled at all.
     """
     cols = target.columns
-    incoming = batch.select(*cols)
-    if partitions:
-        incoming = incoming.repartition(partitions, key)
-    newest = latest_revisions(incoming, key, revision)
+    newest = latest_revisions(batch.select(*cols), key, revision)
     renamed = newest.select(*[F.col(c).alias(f"_new_{c}") for c in cols])
     joined = target.join(renamed, target[key] == renamed[f"_new_{key}"], "full_outer")
     take_new = target[key].isNull() | (renamed[f"_new_{key}"].isNotNull()

@@ -20,7 +20,7 @@ ALERT_TERMS = ["error", "warning"]
 
 def term_matches(lines: DataFrame, term: str, line: str = "line") -> DataFrame:
     """Rows whose ``line`` contains ``term``; every row counts, none is merged."""
-    return lines.where(contains_term(F.col(line), term))
+    return lines.where(F.col(line).contains(F.lit(term)))
 
 
 def triage_bag(lines: DataFrame, terms: list[str], line: str = "line",
@@ -121,15 +121,17 @@ def silences(lines: DataFrame, min_seconds: float = 3600.0) -> DataFrame:
     """Per host, stretches longer than ``min_seconds`` between consecutive arrivals.
 
     Exact, yet no host's lines are ordered in one task: arrivals are first
-    reduced to the first and last arrival per (host, hour), a partial
-    aggregation.  A silence longer than an hour can only lie between the last
-    arrival of one busy hour and the first of the next busy hour, so ordering
-    the busy hours of a host (at most one row per hour) is enough.
+    reduced to the first and last one per host and span of ``min_seconds`` (one
+    second at least), a partial aggregation.  A longer silence cannot lie inside
+    one span, so ordering the busy spans of a host is enough.
     """
-    hours = (lines.groupBy("host", utc_hour(F.col("received_at")).alias("_hour"))
+    if min_seconds < 1:
+        raise ValueError("min_seconds must be at least 1")
+    span = F.floor(F.unix_micros(F.col("received_at")) / F.lit(min_seconds * 1e6))
+    spans = (lines.groupBy("host", span.alias("_span"))
              .agg(F.min("received_at").alias("_first"), F.max("received_at").alias("_last")))
-    w = Window.partitionBy("host").orderBy("_hour")
-    prev = hours.select("host", F.lag("_last").over(w).alias("silent_from"),
+    w = Window.partitionBy("host").orderBy("_span")
+    prev = spans.select("host", F.lag("_last").over(w).alias("silent_from"),
                         F.col("_first").alias("silent_until"))
     return (prev.where(F.col("silent_from").isNotNull())
             .select("host", "silent_from", "silent_until",

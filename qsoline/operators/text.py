@@ -58,14 +58,17 @@ def token_counts(lines: DataFrame, line: str = "line") -> DataFrame:
 def top_tokens(lines: DataFrame, share: float = 0.01, line: str = "line") -> DataFrame:
     """Tokens holding at least ``share`` of all non-empty token occurrences.
 
-    Token counts are partial-aggregated before the shuffle; the total is the
-    sum of those counts, read back as a scalar subquery, so the input is
-    scanned once.  Counts are exact, which is within any approximation bound.
+    The counts come from a heavy-hitter sketch of fixed size, taken in the same
+    pass as the total, so only sketches cross the shuffle however large the
+    vocabulary is.  Tokens are kept from three quarters of the share on, which
+    leaves room for the sketch's error.
     """
-    counts = token_counts(lines, line)
-    total = counts.agg(F.sum("occurrences"))
-    return (counts.where(F.col("occurrences") >= F.lit(share) * total.scalar())
-            .select("token", F.col("occurrences").alias("approx_occurrences")))
+    sketch = (_nonempty_tokens(lines, line)
+              .agg(F.count(F.lit(1)).alias("total"),
+                   F.expr("approx_top_k(token, 200, 16384)").alias("top")))
+    return (sketch.select("total", F.inline("top"))
+            .where(F.col("count") >= F.lit(0.75 * share) * F.col("total"))
+            .select(F.col("item").alias("token"), F.col("count").alias("approx_occurrences")))
 
 
 def distinct_tokens_by_host(lines: DataFrame, rsd: float = 0.02,

@@ -14,15 +14,11 @@ from qsoline.operators import logs as log_ops
 from qsoline.operators import ranges
 from qsoline.plans.logs import PARSED_LOG_QUERY
 from qsoline.session import fresh_output_dir, join_path
-from qsoline.sources.bucketed import open_bucketed, save_bucketed
 from qsoline.sources.tables import read_table
 
 # Reports received before this instant form the stored table in the merge job;
 # later ones are the batch merged into it.
 MERGE_CUTOFF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
-# Buckets of the stored contact table; size them so one bucket fits a task
-# (for example a few hundred MB each) and keep the count for the table's life.
-CONTACT_TABLE_BUCKETS = 64
 
 
 def _contacts(spark: SparkSession, root: str) -> DataFrame:
@@ -156,24 +152,20 @@ QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY revision DESC) = 1
 """
 
 
-def store_contact_table(latest: DataFrame, out: str, buckets: int = CONTACT_TABLE_BUCKETS) -> DataFrame:
-    """Store one-row-per-contact data as a contact table bucketed by contact id."""
-    return save_bucketed(latest, out, "contact_id", buckets)
+def store_contact_table(latest: DataFrame, out: str) -> DataFrame:
+    """Store one-row-per-contact data as a contact table."""
+    latest.write.mode("errorifexists").parquet(out)
+    return latest.sparkSession.read.schema(latest.schema).parquet(out)
 
 
-def merge_into_table(spark: SparkSession, table_path: str, batch: DataFrame, out: str,
-                     buckets: int = CONTACT_TABLE_BUCKETS) -> DataFrame:
+def merge_into_table(spark: SparkSession, table_path: str, batch: DataFrame, out: str) -> DataFrame:
     """Upsert ``batch`` into the contact table stored at ``table_path``, writing ``out``.
 
-    The stored table is bucketed by contact id, so the merge shuffles only the
-    batch; the stored rows are joined bucket by bucket where they lie and the
-    merged table is written bucketed again without another shuffle.  The old
-    table is never rewritten in place: a failed merge leaves it intact and a
-    rerun starts from it again.
+    Adaptive execution sizes the join's tasks to the data.  The old table is
+    never rewritten in place: a failed merge leaves it intact and a rerun starts
+    from it again.
     """
-    stored = open_bucketed(spark, table_path, "contact_id", buckets)
-    merged = ops.merge_contacts(stored, batch, partitions=buckets)
-    return save_bucketed(merged, out, "contact_id", buckets, repartition=False)
+    return store_contact_table(ops.merge_contacts(spark.read.parquet(table_path), batch), out)
 
 
 def contact_table_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -207,6 +199,7 @@ def run_contact_log_enrich(contacts: DataFrame, range_lines: DataFrame, out: str
     Rows with bad call signs or coordinates are kept with nulls.  The output
     depends only on the input, so a rerun writes the same table.
     """
+    ranges.validate_ranges(ranges.clean_range_lines(range_lines))
     enrich_contacts(contacts, range_lines).write.mode("errorifexists").parquet(out)
     return contacts.sparkSession.read.parquet(out)
 

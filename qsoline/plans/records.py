@@ -43,8 +43,9 @@ def ingest_csv_lines(lines: DataFrame, out: str) -> CsvIngestResult:
     ``line_id``.  The counts come from the written files' footers.
     """
     spark = lines.sparkSession
-    records.parse_csv_lines(lines).write.mode("errorifexists").partitionBy("status").parquet(out)
-    written = spark.read.parquet(out)
+    parsed = records.parse_csv_lines(lines)
+    parsed.write.mode("errorifexists").partitionBy("status").parquet(out)
+    written = spark.read.schema(parsed.schema).parquet(out)
     counts = {r["status"]: r["count"] for r in written.groupBy("status").count().collect()}
     return CsvIngestResult(
         path=out,

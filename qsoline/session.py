@@ -45,7 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
     when neither is set, a fresh local folder is created and registered, which
-    is what a single-machine run or a test needs.
+    is what a single-machine run or a test needs.  On a cluster that is an error:
+    each executor would write to a disk of its own.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
@@ -54,6 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
         if path:
             path = path.rsplit("/", 1)[0]
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="qsoline-")
         sc.setCheckpointDir(path)
     return path

@@ -47,17 +47,6 @@ def test_merge_job_writes_new_versions(spark, sf001):
     assert rows_of(v1.collect()) == rows_of(v2.collect()) == rows_of(expected.collect())
 
 
-def test_merge_shuffles_only_the_batch(spark, sf001):
-    base = fresh_output_dir(spark, "test_merge_plan")
-    contacts = read_table(spark, sf001, "contacts")
-    stored = jobs.store_contact_table(ops.latest_revisions(contacts.where("revision = 1")),
-                                      join_path(base, "v0"))
-    plan = ops.merge_contacts(stored, contacts, partitions=jobs.CONTACT_TABLE_BUCKETS) \
-        ._jdf.queryExecution().executedPlan().toString()
-    assert "Bucketed: true" in plan
-    assert plan.count("Exchange hashpartitioning") == 1
-
-
 def test_enrich_job_is_repeatable(spark, odd):
     contacts = read_table(spark, odd, "contacts")
     ranges = read_table(spark, odd, "range_lines")

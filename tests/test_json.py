@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
+from qsoline.functions.jsonline import json_object_keys_or_null
 from qsoline.operators import records
 from qsoline.plans import records as jobs
 from qsoline.session import fresh_output_dir
@@ -97,3 +100,12 @@ def test_age_stats_and_drift(spark, sf001):
         for k in p["stray_keys"]:
             drift[k] = drift.get(k, 0) + 1
     assert {r["stray_key"]: r["lines"] for r in jobs.person_schema_drift(spark, sf001).collect()} == drift
+
+
+def test_only_one_whole_object_is_a_record(spark):
+    """Lines made up for the test."""
+    bad = ['{"name":"A"} {"name":"B"}', '{"name":"A"},{"b":1}', '{"name":"A"}}', "{'name':'A'}", "[]", "null", ""]
+    good = ['\t{"name":"A"}\t', ' {"name":"A","x":{"y":[1]}} ', "{}"]
+    df = spark.createDataFrame([(line,) for line in bad + good], "line string")
+    got = {r[0]: r[1] is not None for r in df.select("line", json_object_keys_or_null(F.col("line"))).collect()}
+    assert got == {**dict.fromkeys(bad, False), **dict.fromkeys(good, True)}
