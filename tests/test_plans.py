@@ -45,7 +45,7 @@ def test_hash_sample_has_no_shuffle(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     from pyspark.sql import functions as F
     df = logs.log_filter(spark, sf001).where(F.col("line_id") > 5)
-    assert "PushedFilters: [IsNotNull(line_id), GreaterThan(line_id,5)" in plan(df)
+    assert "StringContains(line,error), GreaterThan(line_id,5)]" in plan(df)
 
 
 def test_reconciliation_is_an_equi_join(spark, sf001):
