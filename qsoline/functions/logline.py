@@ -34,7 +34,7 @@ def parse_log_line(line: Column) -> Column:
 
 
 # The message of a logged-contact event: "contact logged call=<sign> band=<band> mode=<mode>".
-CONTACT_EVENT_PATTERN = r"^contact logged call=(\S+) band=(\S+) mode=(\S+)$"
+CONTACT_EVENT_PATTERN = r"^contact logged call=([^ ]+) band=([^ ]+) mode=([^ ]+)$"
 
 
 def contact_event(message: Column) -> Column:

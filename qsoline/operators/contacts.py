@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from qsoline.functions.callsign import normalized_callsign
 from qsoline.functions.geodesic import with_geodesic_distance
-from qsoline.functions.timeparts import seconds_between, utc_day
+from qsoline.functions.timeparts import seconds_between, utc_day, utc_hour
+from qsoline.operators.ordering import nearest_in_time, with_previous
+from qsoline.operators.ranges import with_callsign_country
+
 
 def latest_revisions(contacts: DataFrame, key: str = "contact_id",
                      revision: str = "revision") -> DataFrame:
@@ -180,11 +183,11 @@ def reconcile_with_events(latest: DataFrame, events: DataFrame,
     """Per UTC day of logging: contacts, and those with a matching logged-contact event.
 
     A contact matches when an event has the same normalised call sign and a
-    time within ``tolerance_seconds`` of ``logged_at``.  This range join is an
-    equi-join on (call sign, time bucket of the tolerance's width): each
-    contact probes its own bucket and the two neighbours, and the exact time
-    test runs on those pairs only.  The bucket in the key spreads a busy call
-    sign over many tasks, and no pair outside the tolerance window is formed.
+    time within ``tolerance_seconds`` of ``logged_at``.  Events are first reduced
+    to the first and last time per call sign and span of the tolerance's width.
+    That is enough: an event in the contact's own span always matches, and of the
+    two neighbouring spans only the nearer end can decide.  So a contact meets at
+    most three rows, however busy its call sign is.
     """
     width = F.lit(tolerance_seconds)
     contacts = latest.select(
@@ -193,15 +196,110 @@ def reconcile_with_events(latest: DataFrame, events: DataFrame,
         F.floor(F.unix_seconds(F.col("logged_at")) / width).alias("_b"))
     probes = contacts.select("contact_id", "day", "logged_at", "sign",
                              F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1))
-                             .alias("_bucket"))
-    marks = events.select(normalized_callsign(F.col("call")).alias("_sign"),
-                          F.col("event_time"),
-                          F.floor(F.unix_seconds(F.col("event_time")) / width).alias("_ebucket"))
-    pairs = probes.join(marks, (probes["sign"] == marks["_sign"])
-                        & (probes["_bucket"] == marks["_ebucket"]), "left")
-    close = F.abs(seconds_between(F.col("event_time"), F.col("logged_at"))) <= tolerance_seconds
-    per_contact = (pairs.groupBy("contact_id", "day")
+                             .alias("_span"))
+    spans = (events.select(normalized_callsign(F.col("call")).alias("sign"), "event_time",
+                           F.floor(F.unix_seconds(F.col("event_time")) / width).alias("_span"))
+             .groupBy("sign", "_span")
+             .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last")))
+    gaps = [F.abs(seconds_between(F.col(end), F.col("logged_at"))) for end in ("_first", "_last")]
+    close = F.least(*gaps) <= tolerance_seconds
+    per_contact = (probes.join(spans, ["sign", "_span"], "left").groupBy("contact_id", "day")
                    .agg(F.max(F.coalesce(close, F.lit(False))).alias("_matched")))
     return (per_contact.groupBy("day")
             .agg(F.count(F.lit(1)).alias("contacts"), F.count_if("_matched").alias("matched"))
             .withColumn("unmatched", F.col("contacts") - F.col("matched")))
+
+
+def band_activity(events: DataFrame, latest: DataFrame, prefix_map: DataFrame,
+                  tolerance_seconds: int = 600) -> DataFrame:
+    """Per day, band, country and logging station: logged-contact events and their contacts.
+
+    An event belongs to the contact of the same normalised call sign that was logged
+    nearest to it, at most ``tolerance_seconds`` away; other events are left out.
+    Day, country and station are the contact's.
+    """
+    calls = events.select(normalized_callsign(F.col("call")).alias("sign"),
+                          F.col("event_time").alias("at"), "band")
+    logged = latest.select(normalized_callsign(F.col("callsign")).alias("sign"),
+                           F.col("logged_at").alias("at"), "contact_id", "callsign", "mylat", "mylong")
+    matched = (nearest_in_time(calls, logged, "sign", "at", "contact_id", tolerance_seconds)
+               .select("band", "nearest.*"))
+    return (with_callsign_country(matched, prefix_map)
+            .groupBy(utc_day(F.col("at")).alias("day"), "band", "country", "mylat", "mylong")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_distinct("contact_id").alias("contacts")))
+
+
+def callsign_suspects(latest: DataFrame, min_ratio: int = 20) -> DataFrame:
+    """Call signs that are one character away from a sign worked ``min_ratio`` times as often.
+
+    Signs that differ in one position are equal without it, so each sign is put under
+    every (position, remaining characters) of its own.  Such a group holds at most one
+    sign per character, and its most worked sign is the only one that can make
+    the others suspect.
+    """
+    sign = F.col("callsign")
+    signs = (latest.select(normalized_callsign(sign).alias("callsign")).where(sign.isNotNull())
+             .groupBy("callsign").agg(F.count(F.lit(1)).alias("contacts")))
+    position = F.col("_position")
+    without = F.concat(F.substr(sign, F.lit(1), position - 1), F.substr(sign, position + 1))
+    # Most contacts first, then the first sign in byte order.
+    rank = F.struct((-F.col("contacts")).alias("fewer"), sign.alias("likely"))
+    alike = (signs.select("*", F.explode(F.sequence(F.lit(1), F.length(sign))).alias("_position"))
+             .select("callsign", "contacts",
+                     F.min(rank).over(Window.partitionBy(position, without)).alias("_top")))
+    return (alike.where(-F.col("_top.fewer") >= min_ratio * F.col("contacts"))
+            .groupBy("callsign", "contacts").agg(F.min("_top").alias("_top"))
+            .select("callsign", "contacts", "_top.likely",
+                    (-F.col("_top.fewer")).alias("likely_contacts")))
+
+
+# No two points of the WGS-84 ellipsoid are farther apart (half a meridian, rounded up).
+LONGEST_DISTANCE_M = 20_004_000.0
+
+
+def travel_conflicts(latest: DataFrame, free_metres: float = 50_000.0,
+                     metres_per_second: float = 300.0) -> DataFrame:
+    """Consecutive contacts with one call sign that lie too far apart for the time between them.
+
+    A pair conflicts when its distance exceeds ``free_metres`` plus what
+    ``metres_per_second`` covers in the time.  Contacts without a call sign or a valid
+    position are skipped.  Distances are computed only for pairs close enough in time
+    to conflict at all.
+    """
+    located = (latest.select(normalized_callsign(F.col("callsign")).alias("callsign"),
+                             "logged_at", "contact_id", "contactlat", "contactlong")
+               .where(F.col("callsign").isNotNull() & F.col("contactlat").between(-90, 90)
+                      & F.col("contactlong").between(-180, 180)))
+    ordered = with_previous(located, ["callsign"], ["logged_at", "contact_id"],
+                            utc_hour(F.col("logged_at")))
+    allowed = free_metres + metres_per_second * F.col("seconds")
+    pairs = (ordered.where(F.col("previous").isNotNull())
+             .select("callsign", F.col("previous.contact_id").alias("from_contact_id"),
+                     F.col("row.contact_id").alias("to_contact_id"),
+                     seconds_between(F.col("row.logged_at"), F.col("previous.logged_at"))
+                     .alias("seconds"),
+                     F.col("previous.contactlat").alias("_lat1"),
+                     F.col("previous.contactlong").alias("_lon1"),
+                     F.col("row.contactlat").alias("_lat2"), F.col("row.contactlong").alias("_lon2"))
+             .where(allowed < LONGEST_DISTANCE_M))
+    return (with_geodesic_distance(pairs, lat1="_lat1", lon1="_lon1", lat2="_lat2", lon2="_lon2")
+            .where(F.col("distance_m") > allowed)
+            .select("callsign", "from_contact_id", "to_contact_id", "seconds", "distance_m"))
+
+
+def new_countries(enriched: DataFrame) -> DataFrame:
+    """Per logging station, its countries numbered in the order they were first worked.
+
+    ``enriched`` holds one row per contact with its ``country``.  Only the first
+    contact per station and country is ordered, so a busy station stays small.
+    """
+    station = ["mylat", "mylong"]
+    first = F.min(F.struct("logged_at", "contact_id", "callsign"))
+    reached = (enriched.dropna(subset=[*station, "country"]).groupBy(*station, "country")
+               .agg(first.alias("_first"), F.count(F.lit(1)).alias("contacts")))
+    number = F.row_number().over(Window.partitionBy(*station).orderBy("_first"))
+    return reached.select(*station, "country", number.cast("bigint").alias("country_no"),
+                          F.col("_first.contact_id").alias("first_contact_id"),
+                          F.col("_first.callsign").alias("first_callsign"),
+                          F.col("_first.logged_at").alias("first_logged_at"), "contacts")

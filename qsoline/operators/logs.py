@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from qsoline.functions.logline import contact_event, parse_log_line
 from qsoline.functions.text import contains_term, matched_terms
 from qsoline.functions.timeparts import seconds_between, utc_day, utc_hour
+from qsoline.operators.ordering import with_previous
 
 ALERT_TERMS = ["error", "warning"]
 
@@ -106,15 +107,42 @@ def logged_contacts_by_band(lines: DataFrame) -> DataFrame:
 
 
 def logged_contact_events(lines: DataFrame) -> DataFrame:
-    """Logged-contact events, one per file position: host, file, line_no, time, call, band, mode."""
+    """Logged-contact events, one per file position: host, file, line_no, time, call, band, mode.
+
+    Of re-shipped copies the one with the smallest ``line_id`` counts.
+    """
     parsed = parse_log_line(F.col("line"))
-    event = contact_event(parsed["message"])
-    return (lines.select("host", "file_name", "line_no", parsed["event_time"].alias("event_time"),
-                         event.alias("_e"))
-            .where(F.col("_e").isNotNull())
+    event = F.struct(parsed["event_time"].alias("event_time"),
+                     contact_event(parsed["message"]).alias("_e"))
+    return (lines.select("host", "file_name", "line_no", "line_id", event.alias("_event"))
             .groupBy("host", "file_name", "line_no")
-            .agg(F.first("event_time").alias("event_time"), F.first("_e").alias("_e"))
-            .select("host", "file_name", "line_no", "event_time", "_e.call", "_e.band", "_e.mode"))
+            .agg(F.min_by("_event", "line_id").alias("_event"))
+            .where(F.col("_event._e").isNotNull())
+            .select("host", "file_name", "line_no", "_event.event_time", "_event._e.call",
+                    "_event._e.band", "_event._e.mode"))
+
+
+def error_patterns(lines: DataFrame, error_level: str = "ERROR") -> DataFrame:
+    """Kinds of error: per component and message with its numbers masked, where and when it occurs.
+
+    Every run of digits 0-9 becomes one ``#``.  Of re-shipped copies the one with the
+    smallest ``line_id`` counts.  Lines that are no errors are reduced to a null before
+    the copies are removed, so only error messages cross the shuffle.
+    """
+    parsed = parse_log_line(F.col("line"))
+    error = F.when(parsed["level"] == error_level, F.struct(
+        parsed["component"].alias("component"),
+        F.regexp_replace(parsed["message"], "[0-9]+", "#").alias("pattern"),
+        parsed["event_time"].alias("event_time")))
+    errors = (lines.select("host", "file_name", "line_no", "line_id", error.alias("_error"))
+              .groupBy("host", "file_name", "line_no")
+              .agg(F.min("line_id").alias("line_id"), F.min_by("_error", "line_id").alias("_error"))
+              .where(F.col("_error").isNotNull())
+              .select("host", "line_id", "_error.*"))
+    return (errors.groupBy("component", "pattern")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("host").alias("hosts"),
+                 F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
+                 F.min("line_id").alias("example_line_id")))
 
 
 def silences(lines: DataFrame, min_seconds: float = 3600.0) -> DataFrame:
@@ -164,39 +192,26 @@ def dedup_positions(lines: DataFrame) -> DataFrame:
             .select("line_id", *pos, "line", "copies"))
 
 
+# Line positions of a file that are ordered together when looking for gaps.
+GAP_BLOCK_LINES = 65_536
+
+
 def file_gaps(lines: DataFrame) -> DataFrame:
     """Per (host, file_name): each run of missing line positions as ``gap_start..gap_end``.
 
     A position is missing when it lies between 1 and the highest ``line_no``
-    collected for the file and no row has it.  The runs are found without
-    ordering a whole file in one task: positions are de-duplicated with a
-    partial aggregation, the ends and starts of collected runs are found with
-    anti-joins against the neighbouring position (shuffled by position, so a
-    huge file spreads over many tasks), and only those boundary rows, one pair
-    per gap, are ranked within their file to pair each run end with the next
-    run start.
+    collected for the file and no row has it.  Positions are de-duplicated with a
+    partial aggregation and compared with the one before them, block by block.
     """
-    f = ["host", "file_name"]
-    pos = lines.where(F.col("line_no") >= 1).select(*f, "line_no").distinct()
-    nxt = pos.select(*f, (F.col("line_no") - 1).alias("line_no"))
-    prv = pos.select(*f, (F.col("line_no") + 1).alias("line_no"))
-    # Last position of each collected run; the file's final run end pairs with no start.
-    run_ends = pos.join(nxt, f + ["line_no"], "left_anti")
-    # First position of each collected run (a file's first run counts too).
-    run_starts = pos.join(prv, f + ["line_no"], "left_anti")
-    by_file = Window.partitionBy(*f).orderBy("line_no")
-    ends = run_ends.select(*f, F.col("line_no").alias("end_at"),
-                           F.row_number().over(by_file).alias("_k"))
-    starts = run_starts.select(*f, F.col("line_no").alias("start_at"),
-                               F.row_number().over(by_file).alias("_k"))
-    inner = (ends.join(starts.withColumn("_k", F.col("_k") - 1), f + ["_k"], "inner")
-             .select(*f, (F.col("end_at") + 1).alias("gap_start"),
-                     (F.col("start_at") - 1).alias("gap_end")))
-    leading = (starts.where((F.col("_k") == 1) & (F.col("start_at") > 1))
-               .select(*f, F.lit(1).cast("bigint").alias("gap_start"),
-                       (F.col("start_at") - 1).alias("gap_end")))
-    return (inner.unionByName(leading)
-            .withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1))
+    file = ["host", "file_name"]
+    positions = lines.where(F.col("line_no") >= 1).select(*file, "line_no").distinct()
+    ordered = with_previous(positions, file, ["line_no"],
+                            F.floor(F.col("line_no") / GAP_BLOCK_LINES))
+    before = F.coalesce(F.col("previous.line_no"), F.lit(0))
+    return (ordered.select(*file, (before + 1).alias("gap_start"),
+                           (F.col("row.line_no") - 1).alias("gap_end"))
+            .withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
+            .where(F.col("missing") > 0))
 
 
 def hourly_counts(lines: DataFrame, term: str = "error") -> DataFrame:

@@ -146,3 +146,23 @@ def reading_quantiles_by_key(df: DataFrame, key: str = "key", reading: str = "re
             .agg(F.count(reading).alias("n"), q.alias("_q"))
             .where(F.col("n") > 0)
             .select(key, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
+
+
+def reading_outliers(tallies: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Readings more than ``deviations`` standard deviations from the mean of their key.
+
+    Null, NaN and infinite readings take no part; null keys form one group.  The level of
+    each key is aggregated first and joined back, so a busy key is never gathered
+    in one task.  Keys whose readings are all equal have no outliers.
+    """
+    reading = F.col("reading")
+    finite = (tallies.select("tally_id", "key", "reading")
+              .where(F.abs(reading) < F.lit(float("inf"))))
+    levels = (finite.groupBy(F.col("key").alias("_key"))
+              .agg(F.avg(reading).alias("mean"), F.stddev_pop(reading).alias("deviation"),
+                   (F.min(reading) < F.max(reading)).alias("_spread"))
+              .where(F.col("_spread")))
+    joined = finite.join(levels, F.col("key").eqNullSafe(F.col("_key")))
+    return (joined.select("tally_id", "key", "reading", "mean", "deviation",
+                          F.try_divide(reading - F.col("mean"), F.col("deviation")).alias("z"))
+            .where(F.abs(F.col("z")) > deviations))

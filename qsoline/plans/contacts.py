@@ -345,7 +345,7 @@ def logged_contact_countries(spark: SparkSession, root: str) -> DataFrame:
                  F.count_distinct(F.upper(F.col("call"))).alias("callsigns")))
 
 
-_EVENT_RE = "'^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$'"
+_EVENT_RE = "'^contact logged call=([^ ]+) band=([^ ]+) mode=([^ ]+)$'"
 
 LOGGED_CONTACT_COUNTRIES_SQL = f"""
 WITH m AS (SELECT DISTINCT host, file_name, line_no, message FROM ({PARSED_LOG_QUERY}) p),
@@ -383,3 +383,74 @@ SELECT day, COUNT(*) AS contacts, COUNT(*) FILTER (WHERE matched) AS matched,
        COUNT(*) - COUNT(*) FILTER (WHERE matched) AS unmatched
 FROM f GROUP BY day
 """
+
+
+def contact_band_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Bands in use per day, country and station: station log events joined to their contacts."""
+    events = log_ops.logged_contact_events(read_table(spark, root, "station_log"))
+    return ops.band_activity(events, _latest(spark, root), _prefix_map(spark, root))
+
+
+_SIGN_SQL = "nullif(upper(trim({}, ' ')), '')"
+
+CONTACT_BAND_ACTIVITY_SQL = f"""
+WITH s AS (SELECT * FROM station_log
+           QUALIFY row_number() OVER (PARTITION BY host, file_name, line_no ORDER BY line_id) = 1),
+p AS ({PARSED_LOG_QUERY.replace("log_lines", "s")}),
+e AS (SELECT line_id, event_time, {_SIGN_SQL.format(f"regexp_extract(message, {_EVENT_RE}, 1)")} AS sign,
+             regexp_extract(message, {_EVENT_RE}, 2) AS band
+      FROM p WHERE regexp_matches(message, {_EVENT_RE})),
+pm AS ({PREFIX_COUNTRY_MAP_SQL}),
+l AS (SELECT *, {_SIGN_PREFIX_SQL} AS prefix, {_SIGN_SQL.format("callsign")} AS sign
+      FROM ({CONTACT_DEDUP_LATEST_SQL}) x),
+m AS (SELECT e.band, l.* FROM e JOIN l ON e.sign = l.sign
+        AND abs(epoch_us(e.event_time) - epoch_us(l.logged_at)) <= 600000000
+      QUALIFY row_number() OVER (PARTITION BY e.line_id ORDER BY
+        abs(epoch_us(e.event_time) - epoch_us(l.logged_at)), l.contact_id) = 1)
+SELECT CAST(timezone('UTC', m.logged_at) AS DATE) AS day, m.band, pm.country, m.mylat, m.mylong,
+       COUNT(*) AS events, COUNT(DISTINCT m.contact_id) AS contacts
+FROM m LEFT JOIN pm ON m.prefix = pm.prefix GROUP BY ALL
+"""
+
+
+def callsign_suspects(spark: SparkSession, root: str) -> DataFrame:
+    """Probably mistyped call signs, with the much more worked sign each one resembles."""
+    return ops.callsign_suspects(_latest(spark, root))
+
+
+CALLSIGN_SUSPECTS_SQL = f"""
+WITH s AS (SELECT {_SIGN_SQL.format("callsign")} AS sign, COUNT(*) AS n
+           FROM ({CONTACT_DEDUP_LATEST_SQL}) l GROUP BY 1 HAVING sign IS NOT NULL)
+SELECT a.sign AS callsign, a.n AS contacts, b.sign AS likely, b.n AS likely_contacts
+FROM s a JOIN s b ON length(a.sign) = length(b.sign) AND b.n >= 20 * a.n
+WHERE len(list_filter(range(1, length(a.sign) + 1),
+                      lambda i: substr(a.sign, i, 1) <> substr(b.sign, i, 1))) = 1
+QUALIFY row_number() OVER (PARTITION BY a.sign ORDER BY b.n DESC, b.sign) = 1
+"""
+
+
+def callsign_travel_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive contacts with one call sign from places too far apart for the time between."""
+    return ops.travel_conflicts(_latest(spark, root))
+
+
+def station_new_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Per logging station, its countries in the order they were first worked."""
+    return ops.new_countries(ranges.with_callsign_country(_latest(spark, root),
+                                                          _prefix_map(spark, root)))
+
+
+STATION_NEW_COUNTRIES_SQL = f"""
+WITH pm AS ({PREFIX_COUNTRY_MAP_SQL}),
+l AS (SELECT *, {_SIGN_PREFIX_SQL} AS prefix FROM ({CONTACT_DEDUP_LATEST_SQL}) x),
+c AS (SELECT l.*, pm.country, COUNT(*) OVER (PARTITION BY mylat, mylong, pm.country) AS contacts
+      FROM l JOIN pm ON l.prefix = pm.prefix
+      WHERE pm.country IS NOT NULL AND mylat IS NOT NULL AND mylong IS NOT NULL),
+f AS (SELECT * FROM c QUALIFY row_number() OVER (
+        PARTITION BY mylat, mylong, country ORDER BY logged_at, contact_id) = 1)
+SELECT mylat, mylong, country,
+       row_number() OVER (PARTITION BY mylat, mylong ORDER BY logged_at, contact_id) AS country_no,
+       contact_id AS first_contact_id, callsign AS first_callsign, logged_at AS first_logged_at,
+       contacts
+FROM f
+"""

@@ -236,6 +236,23 @@ FROM ({PARSED_LOG_QUERY}) p WHERE component IS NOT NULL GROUP BY ALL
 """
 
 
+def log_error_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Kinds of error, with numbers masked, and their spread over hosts and time."""
+    return logs.error_patterns(_lines(spark, root))
+
+
+LOG_ERROR_PATTERNS_SQL = f"""
+WITH p AS (SELECT p.*, l.host AS h FROM ({PARSED_LOG_QUERY}) p JOIN (
+  SELECT line_id, host FROM log_lines
+  QUALIFY row_number() OVER (PARTITION BY host, file_name, line_no ORDER BY line_id) = 1) l
+  USING (line_id))
+SELECT component, regexp_replace(message, '[0-9]+', '#', 'g') AS pattern, COUNT(*) AS lines,
+       COUNT(DISTINCT h) AS hosts, MIN(event_time) AS first_seen, MAX(event_time) AS last_seen,
+       MIN(line_id) AS example_line_id
+FROM p WHERE level = 'ERROR' GROUP BY ALL
+"""
+
+
 def logged_contacts_by_band(spark: SparkSession, root: str) -> DataFrame:
     """Contacts and distinct call signs per band and mode, from logged-contact log events."""
     return logs.logged_contacts_by_band(_lines(spark, root))
@@ -244,11 +261,11 @@ def logged_contacts_by_band(spark: SparkSession, root: str) -> DataFrame:
 LOGGED_CONTACTS_BY_BAND_SQL = f"""
 WITH e AS (
   SELECT host, file_name, line_no,
-         regexp_extract(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$', 1) AS call,
-         regexp_extract(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$', 2) AS band,
-         regexp_extract(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$', 3) AS mode
+         regexp_extract(message, '^contact logged call=([^ ]+) band=([^ ]+) mode=([^ ]+)$', 1) AS call,
+         regexp_extract(message, '^contact logged call=([^ ]+) band=([^ ]+) mode=([^ ]+)$', 2) AS band,
+         regexp_extract(message, '^contact logged call=([^ ]+) band=([^ ]+) mode=([^ ]+)$', 3) AS mode
   FROM ({PARSED_LOG_QUERY}) p
-  WHERE regexp_matches(message, '^contact logged call=(\\S+) band=(\\S+) mode=(\\S+)$')
+  WHERE regexp_matches(message, '^contact logged call=([^ ]+) band=([^ ]+) mode=([^ ]+)$')
 )
 SELECT band, mode, COUNT(DISTINCT (host, file_name, line_no)) AS contacts,
        COUNT(DISTINCT upper(call)) AS callsigns

@@ -161,3 +161,18 @@ SELECT tally_id, value FROM tallies
 WHERE CAST('0x' || substr(md5('200:' || CAST(tally_id AS VARCHAR)), 1, 8) AS UBIGINT)
       < 0.5 * 4294967296
 """
+
+
+def reading_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Readings more than three standard deviations from the mean of their key."""
+    return summaries.reading_outliers(_tallies(spark, root))
+
+
+READING_OUTLIERS_SQL = """
+WITH f AS (SELECT tally_id, key, reading FROM tallies WHERE isfinite(reading)),
+g AS (SELECT key, AVG(reading) AS mean, stddev_pop(reading) AS deviation
+      FROM f GROUP BY key HAVING MIN(reading) < MAX(reading))
+SELECT f.tally_id, f.key, f.reading, g.mean, g.deviation, (f.reading - g.mean) / g.deviation AS z
+FROM f JOIN g ON f.key IS NOT DISTINCT FROM g.key
+WHERE abs((f.reading - g.mean) / g.deviation) > 3
+"""
