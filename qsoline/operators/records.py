@@ -64,6 +64,15 @@ def csv_fields_long(records: DataFrame, keep=("line_id",)) -> DataFrame:
             .select(*keep, F.col("pos").cast("int").alias("pos"), "field"))
 
 
+def csv_file_report(parsed: DataFrame) -> DataFrame:
+    """Per file of :func:`parse_csv_lines` output: lines, records, malformed lines, keys, widths."""
+    record = F.col("status") == "record"
+    return (parsed.groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if(record).alias("records"),
+                 F.count_if(~record).alias("malformed"), F.count_distinct("key").alias("keys"),
+                 F.min("n_fields").alias("min_fields"), F.max("n_fields").alias("max_fields")))
+
+
 def csv_key_counts(records: DataFrame) -> DataFrame:
     """Per exact key: records and the smallest and largest field counts."""
     return (records.groupBy("key")

@@ -32,18 +32,23 @@ class TriageReport:
     head: DataFrame
 
 
-def run_log_triage(lines: DataFrame, terms: list[str], head_rows: int = HEAD_ROWS) -> TriageReport:
+def run_log_triage(lines: DataFrame, terms: list[str], head_rows: int = HEAD_ROWS,
+                   keep=("line_id",)) -> TriageReport:
     """Triage job: the bag of (line, term) matches, its row count and first rows.
 
+    ``keep`` names the columns that identify a line and order the first rows; for
+    raw files read with ``read_text_lines`` that is ``["file_name", "line"]``.
+
     All three are lazy.  The bag reads the input once for all terms; the count
     sums per-row match counts without building the bag; the head is a top-n.
     """
-    bag = logs.triage_bag(lines, terms)
+    ids = [c for c in keep if c != "line"]
+    bag = logs.triage_bag(lines, terms, keep=ids)
     return TriageReport(
         bag=bag,
         count=logs.triage_count(lines, terms),
-        head=logs.first_rows(bag, ["term_index", "line_id"], head_rows)
-        .select("term_index", "line_id", "term", "line"))
+        head=logs.first_rows(bag, ["term_index", *keep], head_rows)
+        .select("term_index", *ids, "term", "line"))
 
 
 def log_triage(spark: SparkSession, root: str) -> DataFrame:

@@ -34,25 +34,27 @@ class CsvIngestResult:
     malformed_count: int
 
 
-def ingest_csv_lines(lines: DataFrame, out: str) -> CsvIngestResult:
+def ingest_csv_lines(lines: DataFrame, out: str,
+                     keep=("line_id", "file_name", "line_no")) -> CsvIngestResult:
     """Parse raw CSV lines into a keyed record table and a reject table under ``out``.
 
     Each line is parsed on its own: no header, any width.  One pass parses every
     line once and writes both tables, as the ``status=record`` and
-    ``status=reject`` folders of ``out``; malformed lines keep their
-    ``line_id``.  The counts come from the written files' footers.
+    ``status=reject`` folders of ``out``.  Both keep the columns in ``keep``; raw
+    files read with ``read_text_lines`` have only ``file_name``.  The counts come from
+    the written files' footers.
     """
     spark = lines.sparkSession
-    parsed = records.parse_csv_lines(lines)
+    parsed = records.parse_csv_lines(lines, keep)
     parsed.write.mode("errorifexists").partitionBy("status").parquet(out)
     written = spark.read.schema(parsed.schema).parquet(out)
     counts = {r["status"]: r["count"] for r in written.groupBy("status").count().collect()}
     return CsvIngestResult(
         path=out,
         records=written.where(F.col("status") == "record").select(
-            "line_id", "file_name", "line_no", "key", "fields", "n_fields"),
+            *keep, "key", "fields", "n_fields"),
         rejects=written.where(F.col("status") == "reject").select(
-            "line_id", "file_name", "line_no", "line"),
+            *keep, "line"),
         record_count=counts.get("record", 0), malformed_count=counts.get("reject", 0))
 
 

@@ -37,7 +37,8 @@ def newest_per_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFra
 
 
 def read_upsert_log(spark: SparkSession, path: str, keys: list[str],
-                    order: list[str] | None = None, snapshot: str | None = None) -> DataFrame:
+                    order: list[str] | None = None, snapshot: str | None = None,
+                    schema: str | None = None) -> DataFrame:
     """Current table of an upsert log: per key, the row of the latest batch.
 
     ``order`` goes before the batch order when the row itself says which
@@ -47,8 +48,10 @@ def read_upsert_log(spark: SparkSession, path: str, keys: list[str],
     snapshot are read next to it, so reads stay proportional to the table
     plus the recent batches instead of the whole history.  A log without batch
     ids cannot be cut this way; the snapshot is then only a resolved copy.
+    ``schema`` (the columns without the batch id) lets a log without rows be read.
     """
-    log = spark.read.parquet(path)
+    reader = spark.read.schema(f"{schema}, {BATCH_COLUMN} BIGINT") if schema else spark.read
+    log = reader.parquet(path)
     has_batch = BATCH_COLUMN in log.columns
     if snapshot is not None:
         base = spark.read.parquet(snapshot)

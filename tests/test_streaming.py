@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from qsoline.operators.records import csv_file_report
 from qsoline.session import fresh_output_dir, join_path
-from qsoline.sources.streams import parquet_stream
+from qsoline.sources.streams import parquet_stream, text_stream
 from qsoline.streaming import jobs
 from qsoline.streaming.sinks import read_upsert_log
 
@@ -122,24 +124,44 @@ def test_compacted_log_reads_the_same(spark):
     assert {r[0]: r[1] for r in full} == {"a": 6, "b": 2, "c": 7}
 
 
-def test_raw_text_files_stream_in(spark):
-    import os
+def _write_files(folder, files):
+    os.makedirs(folder, exist_ok=True)
+    for name, body in files.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(body)
 
-    from qsoline.sources.streams import text_stream
 
+def test_raw_text_files_stream_in(spark):
     work = fresh_output_dir(spark, "test_stream_raw_text")
     landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
-    os.makedirs(landing)
     # Made-up log files landing one after the other.
-    for i, body in enumerate([b"a error\n\nb\n", b"c warning\r\nd"]):
-        with open(os.path.join(landing, f"f{i}.log"), "wb") as f:
-            f.write(body)
-    query = (text_stream(spark, landing, max_files_per_trigger=1)
-             .writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    query.awaitTermination()
-    got = sorted(r["line"] for r in spark.read.parquet(out).collect())
-    assert got == ["", "a error", "b", "c warning", "d"]
+    for name, body in {"f0.log": b"a error\n\nb\n", "f1.log": b"c warning\r\nd"}.items():
+        _write_files(landing, {name: body})
+        jobs.ingest_text(text_stream(spark, landing), out, ckpt, keep=["file_name"]).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [("f0.log", ""), ("f0.log", "a error"), ("f0.log", "b"),
+                   ("f1.log", "c warning"), ("f1.log", "d")]
+
+
+def test_raw_csv_files_load_once(spark):
+    work = fresh_output_dir(spark, "test_stream_raw_csv")
+    landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
+    # Made-up CSV files; the last run finds nothing new.
+    for files in ({"a.csv": b"k,1\n\nk,\"x,y\",z\n"}, {"b.csv": b"\"open\n"}, {}):
+        _write_files(landing, files)
+        jobs.ingest_csv(text_stream(spark, landing), out, ckpt, keep=["file_name"]).awaitTermination()
+    report = csv_file_report(jobs.read_csv_table(spark, out, {"file_name": "STRING"}))
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("a.csv", 3, 2, 1, 1, 2, 3), ("b.csv", 1, 0, 1, 0, None, None)]
+
+
+def test_triage_stream_without_matches_is_empty(spark):
+    work = fresh_output_dir(spark, "test_stream_no_match")
+    landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
+    _land(spark, [("h", "all fine")], "host string, line string", landing)
+    stream = parquet_stream(spark, landing, spark.read.parquet(landing).schema)
+    jobs.running_triage_counts(stream, out, ckpt).awaitTermination()
+    assert read_upsert_log(spark, out, ["host", "term"], schema=jobs.TRIAGE_COUNT_SCHEMA).collect() == []
 
 
 def test_command_line_stream(spark):
