@@ -39,6 +39,10 @@ _PIECES = ArrayType(StructType([StructField("start", LongType()), StructField("l
                                 StructField("tokens", BinaryType())]))
 # White space to Python but ordinary characters to the tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Parts of an ASCII word that the tokenizer never joins: letters, single digits, other characters.
+_WORD_PARTS = re.compile("[A-Za-z]+|[0-9]|[^A-Za-z0-9]+")
+# Starts of contractions ('s) and special tokens (<|...|>), which have rules of their own.
+_OWN_RULES = re.compile("['<]")
 
 
 def letter_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding:
@@ -75,13 +79,20 @@ class WordTokens(dict):
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_parts(self, word: str) -> bytes:
+        if word.isascii() and not _OWN_RULES.search(word):
+            parts = _WORD_PARTS.findall(word)
+            if len(parts) > 1:
+                return b"".join(map(self.__getitem__, parts))
+        return self._encode(word)
+
     def __missing__(self, word: str) -> bytes:
         found = self._older.get(word)
         if found is None:
             if word[-1] in ".," and word[:-1].isalpha():
                 found = self[word[:-1]] + self[word[-1]]
             elif not word.isalpha():
-                found = self._encode(word)
+                found = self._encode_parts(word)
             elif word.islower() and is_normalized("NFC", word):
                 found = array("I", self._letters.encode_ordinary(word + "\0")).tobytes()
             elif word.isascii():
@@ -109,9 +120,10 @@ def word_tokens(definition: str) -> WordTokens:
     """The tokenizer for a JSON definition, kept with its words while the worker lives."""
     if definition not in _loaded:
         tokenizer = Tokenizer.from_str(definition)
-        lowered = tokenizer.encode("A b\n", add_special_tokens=False).tokens
-        if lowered != ["a</w>", "b</w>"]:
-            raise ValueError("packing needs a lower-casing tokenizer that drops white space")
+        tokens = tokenizer.encode("A b\n1c2", add_special_tokens=False).tokens
+        if tokens != ["a</w>", "b</w>", "1</w>", "c</w>", "2</w>"]:
+            raise ValueError("packing needs a lower-casing tokenizer that drops white space "
+                             "and splits words at digits")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         _loaded[definition] = WordTokens(tokenizer)
