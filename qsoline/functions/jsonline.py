@@ -24,13 +24,22 @@ def json_object_keys_or_null(line: Column) -> Column:
     return F.when(one_value & closed & strict["_malformed"].isNull(), F.json_object_keys(line))
 
 
+# What comes before a bare number (strings are stepped over whole), and the number.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def person_struct(line: Column) -> Column:
     """``struct(name, age, birth)`` read as strings.
 
-    A JSON string gives its decoded text, a number its text, null or a missing
-    key gives null.  Keys match exactly: ``Name`` is not ``name``.
+    A JSON string gives its decoded text, a number its text as written (``1.50``
+    stays ``1.50``), an object or array its JSON text; null or a missing key gives null.
+    Keys match exactly: ``Name`` is not ``name``.
     """
-    return F.from_json(line, PERSON_SCHEMA)
+    plain = F.from_json(line, PERSON_SCHEMA)
+    # With its numbers in quotes, a line gives them back unchanged.
+    quoted = F.from_json(F.regexp_replace(line, _BARE_NUMBER, '$1"$2"'), PERSON_SCHEMA)
+    return F.struct(*[F.when(plain[f].rlike(r"^[\[{]"), plain[f]).otherwise(quoted[f]).alias(f)
+                      for f in PERSON_FIELDS])
 
 
 def stray_keys(keys: Column, known=PERSON_FIELDS) -> Column:

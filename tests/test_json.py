@@ -109,3 +109,14 @@ def test_only_one_whole_object_is_a_record(spark):
     df = spark.createDataFrame([(line,) for line in bad + good], "line string")
     got = {r[0]: r[1] is not None for r in df.select("line", json_object_keys_or_null(F.col("line"))).collect()}
     assert got == {**dict.fromkeys(bad, False), **dict.fromkeys(good, True)}
+
+
+def test_numbers_stay_as_written(spark):
+    # Made-up person lines with unusual numbers, and digits inside strings and nested values.
+    lines = ['{"name":"A 1.50 \\" 2e1","age":1.50,"birth":-1e2}', '{"name":1E+3,"age":[1,2],"birth":{"y":7}}',
+             '{"name":"[1.0","age":-0,"birth":12345678901234567890123}', '{"name":"B","z":[1.0,"2"],"age":"3.0"}']
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = [tuple(r) for r in records.person_records(df).orderBy("line_id")
+           .select("name", "age", "birth").collect()]
+    assert got == [('A 1.50 " 2e1', "1.50", "-1e2"), ("1E+3", "[1,2]", '{"y":7}'),
+                   ("[1.0", "-0", "12345678901234567890123"), ("B", "3.0", None)]
