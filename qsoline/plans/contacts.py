@@ -360,15 +360,15 @@ FROM c LEFT JOIN pm ON c.prefix = pm.prefix GROUP BY ALL
 
 
 def contact_log_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Per day, latest contacts with and without a logged-contact log event within 10 minutes."""
-    events = log_ops.logged_contact_events(read_table(spark, root, "log_lines"))
+    """Per day, latest contacts with and without a station log event within 10 minutes."""
+    events = log_ops.logged_contact_events(read_table(spark, root, "station_log"))
     latest = ops.latest_revisions(_contacts(spark, root).select(
         "contact_id", "revision", "callsign", "logged_at"))
     return ops.reconcile_with_events(latest, events)
 
 
 CONTACT_LOG_RECONCILIATION_SQL = f"""
-WITH m AS (SELECT DISTINCT host, file_name, line_no, event_time, message FROM ({PARSED_LOG_QUERY}) p),
+WITH m AS (SELECT DISTINCT host, file_name, line_no, event_time, message FROM ({PARSED_LOG_QUERY.replace("log_lines", "station_log")}) p),
 e AS (SELECT CASE WHEN upper(trim(regexp_extract(message, {_EVENT_RE}, 1), ' ')) <> ''
                   THEN upper(trim(regexp_extract(message, {_EVENT_RE}, 1), ' ')) END AS sign,
              event_time
