@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from qsoline.operators.records import csv_file_report
 from qsoline.session import fresh_output_dir, join_path
 from qsoline.sources.streams import parquet_stream, text_stream
 from qsoline.streaming import jobs
-from qsoline.streaming.sinks import read_upsert_log
+from qsoline.streaming.sinks import compact_upsert_log, read_upsert_log
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -76,6 +77,17 @@ def test_contact_upsert_keeps_highest_revision(spark):
            for r in read_upsert_log(spark, out, ["contact_id"], order=["revision"]).collect()}
     assert got == {1: (3, "K1ABC", "Kland", False), 2: (1, "Z9", None, True)}
 
+    snapshot = compact_upsert_log(spark, out, ["contact_id"], join_path(work, "snapshot"), order=["revision"])
+    _land(spark, [(2, 2, "Z9A", None, 1.0, 0.0, 0.0, T0, T0)], schema, join_path(landing, "c2"))
+    jobs.enrich_contact_stream(parquet_stream(spark, join_path(landing, "*"), empty),
+                               pmap, out, ckpt).awaitTermination()
+    after = read_upsert_log(spark, out, ["contact_id"], order=["revision"], snapshot=snapshot)
+    assert {r["contact_id"]: r["revision"] for r in after.collect()} == {1: 3, 2: 2}
+    # Old batches are left out by their folder, before any file is read.
+    plan = after._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*_batch#\d+L? > ", plan) or re.search(
+        r"PartitionFilters: \[[^\]]*_batch#\d+ as bigint\) > ", plan), plan[:3000]
+
 
 def test_hourly_counts_and_triage_counts(spark):
     work = fresh_output_dir(spark, "test_stream_hourly")
@@ -107,8 +119,6 @@ def test_hourly_counts_and_triage_counts(spark):
 
 
 def test_compacted_log_reads_the_same(spark):
-    from qsoline.streaming.sinks import compact_upsert_log
-
     work = fresh_output_dir(spark, "test_stream_compact")
     landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
     schema = "tally_id long, key string, value int, reading double, recorded_at timestamp"
@@ -200,8 +210,6 @@ def test_daily_counts_drop_late_and_repeated_reports(spark):
 
 
 def test_compacting_a_revision_ordered_log(spark):
-    from qsoline.streaming.sinks import compact_upsert_log
-
     work = fresh_output_dir(spark, "test_compact_revisions")
     log, snap = join_path(work, "log"), join_path(work, "snap")
     # Made-up enriched contact rows, appended in arrival order.
