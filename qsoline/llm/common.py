@@ -24,6 +24,21 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed_rows(docs: DataFrame, job: str, **values: Column) -> DataFrame:
+    """Write each row of ``docs`` as ``doc``, with ``values`` and a ``row_key`` of its own, and read it back.
+
+    The key is made once and read from then on, so it always names the same row.
+    """
+    return staged(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                              *[v.alias(k) for k, v in values.items()],
+                              F.monotonically_increasing_id().alias("row_key")), job)
+
+
+def row_to_keep(key: str, doc_id: str) -> Column:
+    """Aggregate ``keep_key``: the key of one row with the smallest id, of any row if none has an id."""
+    return F.coalesce(F.min_by(key, doc_id), F.min(key)).alias("keep_key")
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """True for documents held out: those whose id has CRC-32 ``fold`` modulo ``folds``."""
     crc = F.crc32(doc_id.cast("string").cast("binary"))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from qsoline.llm.common import staged
+from qsoline.llm.common import keyed_rows, row_to_keep, staged
 from qsoline.llm.components import connected_components
 from qsoline.sources.tables import read_table
 
@@ -214,32 +214,43 @@ def _links_by_neighbours(members: DataFrame, max_distance: int) -> DataFrame:
             .select(F.col("hub").alias("a"), F.explode("all").alias("b")).where("a <> b"))
 
 
+def _prints(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Per fingerprint of ``rows``: ``component_id`` and ``keep_key``, the row of its class that stays.
+
+    That is a row with the smallest ``doc_id``, or any row where none has an id.
+    """
+    prints = staged(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"), row_to_keep("row_key", "doc_id")),
+                    "simhash_prints")
+    roots = connected_components(close_pairs(prints.select("fp"), max_distance))
+    linked = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first_id", "keep_key", F.coalesce("root", "fp").alias("root"))
+    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"),
+                                          row_to_keep("keep_key", "first_id"))
+    return staged(linked.select("fp", "root").join(smallest, "root").select("fp", "component_id", "keep_key"),
+                  "simhash_classes")
+
+
 def near_duplicate_classes(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
                            max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Per row: ``doc_id, fingerprint`` (16 hex digits) and ``component_id``."""
-    rows = staged(docs.select("doc_id", simhash(F.col("text"), words_per_shingle).alias("fp")),
-                  "simhash_rows")
-    prints = staged(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash_prints")
-    roots = connected_components(close_pairs(prints.select("fp"), max_distance))
-    linked = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = staged(linked.join(smallest, "root").select("fp", "component_id"), "simhash_classes")
-    return (rows.join(classes, "fp", "left")
+    rows = staged(docs.select("doc_id", simhash(F.col("text"), words_per_shingle).alias("fp"),
+                              F.monotonically_increasing_id().alias("row_key")), "simhash_rows")
+    return (rows.join(_prints(rows, max_distance), "fp", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest ``doc_id``.
+    """``docs`` with exactly one row of each class, one with the smallest ``doc_id``.
 
-    A document without ``doc_id`` stays only when its class has none.
+    A row without ``doc_id`` stays only when its class has none.  Rows are told
+    apart by a key written with them, since ids can be missing or repeated.
     """
-    classes = near_duplicate_classes(docs, words_per_shingle, max_distance)
-    dropped = staged(classes.where(F.col("doc_id").isNull() & F.col("component_id").isNotNull()
-                                   | (F.col("doc_id") != F.col("component_id")))
-                     .select(F.col("doc_id").alias("dropped_id")), "simhash_dropped")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    rows = keyed_rows(docs, "simhash_docs", fp=simhash(F.col("text"), words_per_shingle))
+    prints = _prints(rows.select("doc.doc_id", "fp", "row_key"), max_distance)
+    dropped = staged(rows.select("fp", "row_key").join(prints, "fp").where("row_key <> keep_key")
+                     .select("row_key"), "simhash_dropped")
+    return rows.join(dropped, "row_key", "left_anti").select("doc.*")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,17 @@ def test_near_duplicates_keep_one_of_each_class(odd_docs):
     assert {r["doc_id"] for r in kept.collect()} == {0, 3, 6, 7, None}
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    # Texts made up for the test; letter case and spaces leave the fingerprint as it is.
+    rows = [(1, "one two three four"), (None, "One two  three four"), (None, "quite another text without id"),
+            (5, "one two three FOUR"), (5, "words that no other row has"), (7, "the same row twice"),
+            (7, "the same row twice"), (None, "no id, twice"), (None, "No id, twice")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].lower()) for r in kept) == [
+        (0, "no id, twice"), (0, "quite another text without id"), (1, "one two three four"),
+        (5, "words that no other row has"), (7, "the same row twice")]
+
+
 def test_plan_meets_the_pigeonhole_sum():
     bits = np.random.default_rng(0).integers(0, 2, (500, 64)).astype(float)
     for rows in (1_000, 10**7, 10**11):
