@@ -8,10 +8,9 @@ The filter never misses a copy.  When it fills up, more rows without copies are
 compared too, and the result stays the same.
 
 Texts are equal when they are identical after each run of ASCII white space is
-replaced by one space.  A null text counts as empty.  Of equal texts the row
-with the smallest ``doc_id`` stays.  Rows that repeat a ``doc_id`` and text are
-one document and stay or go together.  A row without ``doc_id`` stays only when
-no equal text has one.
+replaced by one space.  A null text counts as empty.  Of equal texts exactly one
+row stays: one with the smallest ``doc_id``, or any of them where none has an id.
+Ids can be missing or repeated, so rows are told apart by a key written with them.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qsoline.llm.common import staged
+from qsoline.llm.common import keyed_rows, row_to_keep, staged
 from qsoline.sources.tables import read_table
 
 # Bits of the filter.  It is sent to every executor: one bit each, 16 MB in all.
@@ -72,24 +71,20 @@ def split_by_filter(rows: DataFrame, digest: Column, filter_: DataFrame,
     return tested.where(maybe).select("row.*"), tested.where(~maybe).select("row.*")
 
 
-def _fingerprints(docs: DataFrame) -> DataFrame:
-    return staged(docs.select("doc_id", text_digest(F.col("text")).alias("digest")),
-                  "exact_dedup")
-
-
 def _groups(maybe: DataFrame) -> DataFrame:
-    return staged(maybe.groupBy("digest").agg(F.min("doc_id").alias("keep_id"),
+    return staged(maybe.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), row_to_keep("row_key", "doc_id"),
                                               F.count(F.lit(1)).alias("group_size")),
                   "exact_dedup_groups")
 
 
 def exact_duplicates(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """Per row: ``doc_id, keep_id, group_size, kept, text_sha256``."""
-    prints = _fingerprints(docs)
+    """Per row: ``doc_id, keep_id, group_size, kept, text_sha256``; one row of each text is ``kept``."""
+    prints = staged(docs.select("doc_id", text_digest(F.col("text")).alias("digest"),
+                                F.monotonically_increasing_id().alias("row_key")), "exact_dedup")
     maybe, alone = split_by_filter(prints, F.col("digest"), repeat_filter(prints, bits), bits)
     compared = (maybe.join(_groups(maybe), "digest")
                 .select("doc_id", "keep_id", "group_size",
-                        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+                        (F.col("row_key") == F.col("keep_key")).alias("kept"),
                         F.col("digest").alias("text_sha256")))
     straight = alone.select("doc_id", F.col("doc_id").alias("keep_id"),
                             F.lit(1).cast("bigint").alias("group_size"),
@@ -98,19 +93,18 @@ def exact_duplicates(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """``docs`` without the texts that repeat an earlier document's.
+    """``docs`` with exactly one row of each text.
 
     Texts that have no copy are not shuffled.  Those that may have one are
-    matched to the ids that stay.
+    matched to the keys of the rows that stay.
     """
-    prints = _fingerprints(docs)
+    rows = keyed_rows(docs, "exact_dedup_docs", digest=text_digest(F.col("text")))
+    prints = rows.select("doc.doc_id", "digest", "row_key")
     filter_ = staged(repeat_filter(prints, bits), "exact_dedup_filter")
     stay = _groups(split_by_filter(prints, F.col("digest"), filter_, bits)[0])
-    stay = stay.select(F.col("digest").alias("stay_digest"), F.col("keep_id").alias("stay_id"))
-    maybe, alone = split_by_filter(docs, text_digest(F.col("text")), filter_, bits)
-    kept = maybe.join(stay, maybe["doc_id"].eqNullSafe(stay["stay_id"])
-                      & (text_digest(maybe["text"]) == stay["stay_digest"]), "left_semi")
-    return kept.unionByName(alone)
+    maybe, alone = split_by_filter(rows, F.col("digest"), filter_, bits)
+    kept = maybe.join(stay.select(F.col("keep_key").alias("row_key")), "row_key", "left_semi")
+    return kept.unionByName(alone).select("doc.*")
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -124,6 +118,6 @@ WITH t AS (SELECT doc_id,
                   sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS s
            FROM documents)
 SELECT doc_id, min(doc_id) OVER w AS keep_id, count(*) OVER w AS group_size,
-       doc_id IS NOT DISTINCT FROM min(doc_id) OVER w AS kept, s AS text_sha256
+       row_number() OVER (PARTITION BY s ORDER BY doc_id NULLS LAST) = 1 AS kept, s AS text_sha256
 FROM t WINDOW w AS (PARTITION BY s)
 """

@@ -43,6 +43,20 @@ def test_exact_duplicates_match_sql(spark, odd, odd_docs):
     assert {r["doc_id"] for r in kept.collect()} == {0, 2, 3, 6, 7, None}
 
 
+def test_one_row_of_each_text_stays(spark):
+    # Texts made up for the test.
+    rows = [(None, "no id"), (None, "no  id"), (None, "no id"), (4, "same row"), (4, "same row"),
+            (None, "id once"), (6, "id once"), (4, "other text"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = [(0, "alone"), (0, "no id"), (4, "other text"), (4, "same row"), (6, "id once")]
+    for bits in (16, exact_dedup.FILTER_BITS):
+        kept = exact_dedup.drop_exact_duplicates(docs, bits).collect()
+        assert sorted((r["doc_id"] or 0, " ".join(r["text"].split())) for r in kept) == want
+        marked = exact_dedup.exact_duplicates(docs, bits).where("kept").collect()
+        assert sorted(r["doc_id"] or 0 for r in marked) == [i for i, _ in want]
+        assert len({r["text_sha256"] for r in marked}) == len(want)
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2])
 @pytest.mark.parametrize("crowd", [1, 64])
 def test_close_fingerprints_are_connected(spark, distance, crowd):
