@@ -1,8 +1,8 @@
 """Licence scans: texts that are, word for word, a known licence or licence notice.
 
 A text is brought to a canonical form, in which letter case, punctuation, white
-space, copyright lines and equivalent spellings make no difference, and its digest
-is looked up among those of known licences.  The whole text is looked up, and so
+space, copyright statements and equivalent spellings make no difference, and its
+digest is looked up among those of known licences.  The whole text is looked up, and so
 is each of its lines, since notices usually stand alone on one.
 
 A null or empty text, like one of punctuation only, matches nothing.
@@ -40,19 +40,19 @@ EQUIVALENT = {
 
 # Digests of the canonical form of whole licences, by SPDX identifier.
 LICENCE_DIGESTS = {
-    "Apache-2.0": "ff7be961361eda3cd2a76927dd0d9482cf45defafde2045befedf77400d98100",
-    "BSD-3-Clause": "3d151449461c0c776e892a4dc41cac0d251eb00c9fc49d2d48802d9bed818fe9",
+    "Apache-2.0": "e87dea5078ce2faaea46d3475af18d30a5c0ac0f09425b60b3e0c6569f72f8d2",
+    "BSD-3-Clause": "21ce5e311a0ef74591e636cf6d0a236029bcaa0ee86324ac68d5748657aa8651",
     "CC0-1.0": "96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f",
-    "GPL-1.0": "9e12a40a9b22c45d116f19e1746b08ea0b853519de3e03ceb780f2a36d5f388c",
-    "GPL-2.0": "b866f5427b78991db8012466b32f51c907f5e974fde5129a47372d0d0552e3a1",
-    "GPL-3.0": "59a779feaae4de539260be3c8adb19c287a771586d211e12d93932777da37349",
+    "GPL-1.0": "df6be0ef8450813e8086ffa782c39595bbed54061f3073efbe78160084f5f2f3",
+    "GPL-2.0": "0c0df65a88a31c1289c333fe88eaa5a1208319c8056ca7695fe7415c79255a0b",
+    "GPL-3.0": "1c5db3a9706da330620b6cba254c3d98d654fc625c04908e63e64d0ade6861e3",
     "ISC": "217da0747cec63a2e734185db11cbaa819bcd9e5b83cd12f812128fffe66e26a",
-    "LGPL-2.0": "96685b4d8003c3671feddcde58622afa814a3ac15dcc419f38b388aff5e16d1d",
-    "LGPL-2.1": "22bd2802b7b313faf9750f494c8f07c9eaa0e00ba5b9f7a300e8fa36cfd1319e",
+    "LGPL-2.0": "4401e0261a8caf4fd55eeb0e816fda06bbc9e4b2605767f5ffdf843a5c70e07e",
+    "LGPL-2.1": "599d9303049b507aa89582ee08dd4ddaba298764648558e7bf8e78309807bfaa",
     "LGPL-3.0": "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
     "MIT": "0cf21bdfd1964a97a8615e128534845826afbc887edc95aa5c925cbf64386b5c",
-    "MPL-1.1": "f77c59051c0127d677dcce7ba0d4733294974749a7b4155250912498d92767d6",
-    "MPL-2.0": "95f6a0d094cf3da6a140310541c7b576789031b600469b70877b34f97918e4c9",
+    "MPL-1.1": "d8d0b06e50958b0eba5a23fe34f89208823600494dec35f53d75d38796963973",
+    "MPL-2.0": "f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a",
 }
 
 # Notices that name a licence, by SPDX identifier.
@@ -68,17 +68,48 @@ NOTICES = {
     "All rights reserved.": "LicenseRef-all-rights-reserved",
 }
 
-_COPYRIGHT = re.compile(r"\W*(copyright\b|\(c\)\s|©).*")
+# A copyright statement: a mark with a year, a placeholder, a second mark or, at the start of a
+# paragraph, a name.  It goes on to the end of the sentence or paragraph, or to the words that
+# follow such statements in licences, so line breaks play no part.
+_MARK = r"(?:\bcopyright\b|\(c\)|©)"
+_STATEMENT = re.compile(
+    rf"(?:{_MARK}(?:[\s:]*{_MARK})+|©|{_MARK}[\s:]*(?:by\s+)?(?=(?:19|20)\d\d|[\[<{{]|year\b|yyyy\b)"
+    r"|(?:\A|\n\s*\n)\W*(?-i:Copyright)\s+(?!licen[cs]e|notice|and\b|law|act\b|holder|owner|statement)"
+    r"(?:by\s+)?(?-i:[A-Z]))"
+    r".*?(?:\Z|(?<!\binc)(?<!\bltd)(?<!\bco)(?<!\bcorp)(?<!\b\w)\.(?=\s|\Z)|(?=\n\s*\n"
+    r"|\b(?:all\s+rights\s+reserved|everyone\s+is\s+permitted|permission\s+(?:is|to)|redistribution"
+    r"|licen[cs]ed\s+under|released\s+under|\w+\s+comes\s+with|this|the\s+above)\b))",
+    re.IGNORECASE | re.DOTALL)
+_STATEMENT_WITH_RIGHTS = re.compile(
+    _STATEMENT.pattern + r"(?:\W*all\s+rights\s+reserved\b)?", re.IGNORECASE | re.DOTALL)
 _WORD = re.compile(r"[^\W_]+")
 _DIGESTS = StructType([StructField("whole", StringType()),
                        StructField("lines", ArrayType(StringType()))])
 
 
-def canonical_lines(text: str) -> list[str]:
-    """The canonical form of each line that has any words, copyright lines left out."""
+def _canonical(text: str, left_out: re.Pattern[str]) -> str:
+    if _has_mark(text):
+        text = left_out.sub("\n\n", text)
     same = EQUIVALENT.get
-    lines = (_WORD.findall(line) for line in text.lower().split("\n") if not _COPYRIGHT.match(line))
-    return [" ".join([same(w, w) for w in words]) for words in lines if words]
+    return " ".join([same(w, w) for w in _WORD.findall(text.lower())])
+
+
+def _has_mark(text: str) -> bool:
+    lower = text.lower()
+    return "copyright" in lower or "(c)" in lower or "©" in lower
+
+
+def canonical_lines(text: str) -> list[str]:
+    """The canonical form of each line that has any words besides a copyright statement."""
+    return [c for line in text.split("\n") if (c := _canonical(line, _STATEMENT))]
+
+
+def canonical_text(text: str) -> str:
+    """The canonical form of the whole text, however its lines are broken.
+
+    "All rights reserved" after a copyright statement counts only when nothing else is left.
+    """
+    return _canonical(text, _STATEMENT_WITH_RIGHTS) or _canonical(text, _STATEMENT)
 
 
 def digest(canonical: str) -> str:
@@ -87,7 +118,7 @@ def digest(canonical: str) -> str:
 
 def licence_digests(texts: Mapping[str, str]) -> dict[str, str]:
     """Digest -> identifier for licence or notice texts given as text -> identifier."""
-    return {digest(" ".join(canonical_lines(t))): name for t, name in texts.items()}
+    return {digest(canonical_text(t)): name for t, name in texts.items()}
 
 
 @F.arrow_udf(_DIGESTS)
@@ -95,8 +126,10 @@ def digests(texts: pa.Array) -> pa.Array:
     """Digest of each whole text and the distinct digests of its lines."""
     whole, lines, ends = [], [], [0]
     for text in texts:
-        found = canonical_lines(text.as_py() or "")
-        whole.append(digest(" ".join(found)) if found else None)
+        value = text.as_py() or ""
+        found = canonical_lines(value)
+        canonical = canonical_text(value) if _has_mark(value) else " ".join(found)
+        whole.append(digest(canonical) if canonical else None)
         lines += map(digest, dict.fromkeys(found))
         ends.append(len(lines))
     return pa.StructArray.from_arrays(
