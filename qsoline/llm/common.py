@@ -50,24 +50,38 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     """Training rows ``doc_id, text, label, weight``: at most ``per_class`` of each label.
 
     Rows of the held-out fold and rows without a 0/1 label or a text take no
-    part, nor do texts longer than ``max_chars``.  The sample is the first rows by a hash of the id, so it is
-    the same on every run.  ``weight`` restores the share of each label.
+    part.  The sample is the first rows by a hash of the id, so it is the same on
+    every run.  With ``max_chars``, longer texts come after all others, and the
+    texts of a label hold at most ``per_class * max_chars`` characters, or are a
+    single one.  ``weight`` restores the share of each label.
     """
     usable = (labels.select("doc_id", F.col(label).cast("int").alias("label"))
               .where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()
                      & ~in_fold(F.col("doc_id"), folds, fold)))
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    if max_chars is not None:
+        sizes = texts.groupBy("doc_id").agg(F.sum(F.length("text")).alias("chars"))
+        usable = staged(usable.join(sizes, "doc_id"), "labelled_sizes")
+        order.insert(0, F.col("chars") > max_chars)
     counts = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
     rows = None
     for value, count in sorted(counts.items()):
-        part = (usable.where(F.col("label") == value)
-                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-                .withColumn("weight", F.lit(count / min(count, per_class))))
+        part = usable.where(F.col("label") == value).orderBy(*order).limit(per_class)
+        taken = min(count, per_class)
+        if max_chars is not None:
+            # at most per_class rows of three numbers
+            ids, chars = [], 0
+            for r in part.collect():
+                chars += r["chars"]
+                if ids and chars > per_class * max_chars:
+                    break
+                ids.append((r["doc_id"], value))
+            part, taken = docs.sparkSession.createDataFrame(ids, usable.select("doc_id", "label").schema), len(ids)
+        part = part.withColumn("weight", F.lit(count / taken))
         rows = part if rows is None else rows.unionByName(part)
     if rows is None:
-        rows = usable.withColumn("weight", F.lit(1.0))
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    if max_chars is not None:
-        texts = texts.where(F.length("text") <= max_chars)
+        rows = usable.select("doc_id", "label", F.lit(1.0).alias("weight"))
     # at most 2 * per_class rows of three numbers
     return texts.join(F.broadcast(rows), "doc_id")
 

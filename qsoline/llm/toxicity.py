@@ -225,7 +225,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame,
     """Fit to a bounded sample of labelled documents outside the held-out fold.
 
     At most ``rows_per_label`` texts of each label, of ``TRAINING_MAX_CHARS``
-    characters at most, reach the driver.
+    characters on average at most, reach the driver.  Longer texts take part
+    where there are too few others.
     """
     sample = labelled_sample(docs, labels, "toxic", *HELD_OUT, per_class=rows_per_label,
                              max_chars=TRAINING_MAX_CHARS)

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from qsoline.llm import (bpe, exact_dedup, language, licences, neighbours, packing, quality, simhash,
                          toxicity, urls)
+from qsoline.llm.common import labelled_sample
 from qsoline.llm.vocabularies import tokenizer_definition
 from qsoline.sources.tables import read_table
 from tests.conftest import duck, rows_of
@@ -155,6 +156,15 @@ def test_quality_and_toxicity_on_held_out_documents(spark, data_root, odd_docs):
     assert quality.keep_good_quality(odd_docs, good).columns == odd_docs.columns
 
 
+def test_long_texts_train_where_others_are_missing(spark):
+    # Texts and labels made up for the test: label 1 has long texts only, label 0 has 3 short ones.
+    rows = [(i, "x" * (15 if i % 2 or i > 4 else 5), i % 2) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    sample = labelled_sample(docs, docs, "toxic", folds=1, fold=1, per_class=3, max_chars=10).collect()
+    assert sorted((r["label"], len(r["text"]), r["weight"]) for r in sample) == [
+        (0, 5, 2.0), (0, 5, 2.0), (0, 5, 2.0), (1, 15, 3.0), (1, 15, 3.0)]
+
+
 def test_models_without_labels():
     assert quality.fit_rules(np.zeros((0, 12)), np.zeros(0), np.zeros(0)).rules == ()
     model = toxicity.fit_toxicity(pa.array([], pa.string()), np.zeros(0), np.zeros(0))
