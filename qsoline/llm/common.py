@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,13 @@ def row_to_keep(key: str, doc_id: str) -> Column:
     return F.coalesce(F.min_by(key, doc_id), F.min(key)).alias("keep_key")
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z, and no other letters, in lower case."""
+    plain = F.length(text) == F.octet_length(text)
+    return F.when(plain, F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """True for documents held out: those whose id has CRC-32 ``fold`` modulo ``folds``."""
     crc = F.crc32(doc_id.cast("string").cast("binary"))
