@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qsoline.session import fresh_output_dir
+
 
 def with_previous(rows: DataFrame, keys: list[str], order: list[str], block: Column) -> DataFrame:
     """Each row and the one before it in its group, as structs ``row`` and ``previous``.
@@ -75,3 +77,27 @@ def nearest_in_time(rows: DataFrame, candidates: DataFrame, key: str, time: str,
              .select("_row", F.least(with_gap("_before"), with_gap("_after")).alias("_best")))
     return (found.where(F.col("_best.gap") <= tolerance_seconds * 1_000_000)
             .select("_row.*", F.col("_best.candidate").alias("nearest")))
+
+
+def with_running_total(rows: DataFrame, order: list[str], value: str, total: str = "running_total") -> DataFrame:
+    """All columns plus ``total``: the 64-bit sum of ``value`` from the first row of ``order`` to this one.
+
+    ``order`` must be unique.  The rows are dealt out in consecutive ranges of the order and
+    stored, so that each keeps its range; every range is summed up on its own and starts from the
+    total of those before it.  Only one row for each range is ordered in a single task.
+    A null value adds nothing, and the total is null until the first value.
+    """
+    spark, part = rows.sparkSession, "_range"
+    path = fresh_output_dir(spark, "running_total")
+    ranges = (rows.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order)
+              .withColumn(part, F.spark_partition_id()))
+    ranges.write.parquet(path)
+    stored = spark.read.schema(ranges.schema).parquet(path)
+    number = F.sum(F.col(value).cast("bigint"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (stored.groupBy(part).agg(number.alias("_sum"))
+              .select(part, F.sum("_sum").over(before).alias("_start")))
+    upto = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    here = stored.withColumn("_here", number.over(upto)).join(F.broadcast(starts), part)  # one row for each range
+    sum_ = F.coalesce(F.col("_start") + F.col("_here"), "_start", "_here")
+    return here.select(*rows.columns, sum_.alias(total))

@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qsoline.functions.callsign import normalized_callsign
 from qsoline.functions.coords import parse_coordinate_line
 from qsoline.functions.geodesic import with_geodesic_distance
+from qsoline.functions.logline import parse_log_line
 from qsoline.operators import contacts as ops
 from qsoline.operators import logs as log_ops
-from qsoline.operators import ranges
+from qsoline.operators import ranges, stations
+from qsoline.operators.watchlist import mentions
 from qsoline.plans.logs import PARSED_LOG_QUERY
 from qsoline.session import fresh_output_dir, join_path
 from qsoline.sources.tables import read_table
@@ -454,3 +457,24 @@ SELECT mylat, mylong, country,
        contacts
 FROM f
 """
+
+
+def log_watchlist(spark: SparkSession, root: str) -> DataFrame:
+    """Every log line that mentions a call sign of the contact log, with the sign."""
+    signs = _contacts(spark, root).select(normalized_callsign(F.col("callsign")).alias("term"))
+    text = F.coalesce(parse_log_line(F.col("line"))["message"], F.col("line"))
+    return (mentions(read_table(spark, root, "log_lines"), text, signs)
+            .withColumnRenamed("term", "callsign"))
+
+
+LOG_WATCHLIST_SQL = f"""
+WITH s AS (SELECT DISTINCT {_SIGN_SQL.format("callsign")} AS callsign FROM contacts
+           WHERE length({_SIGN_SQL.format("callsign")}) >= 3),
+t AS (SELECT line_id, coalesce(message, line) AS text FROM ({PARSED_LOG_QUERY}) p)
+SELECT t.line_id, s.callsign FROM t JOIN s ON contains(t.text, s.callsign)
+"""
+
+
+def station_nearest_station(spark: SparkSession, root: str) -> DataFrame:
+    """For each logging station, the nearest other one and the metres to it."""
+    return stations.nearest_stations(_latest(spark, root))

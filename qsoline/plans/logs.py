@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qsoline.operators import logs, text
+from qsoline.operators import logs, templates, text
 from qsoline.session import fresh_output_dir
 from qsoline.sources.tables import read_table
 from qsoline.sources.text import read_text_lines
@@ -258,6 +258,11 @@ FROM p WHERE level = 'ERROR' GROUP BY ALL
 """
 
 
+def log_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Message templates behind the logs, with how often and where they occur."""
+    return templates.log_templates(_lines(spark, root))
+
+
 def logged_contacts_by_band(spark: SparkSession, root: str) -> DataFrame:
     """Contacts and distinct call signs per band and mode, from logged-contact log events."""
     return logs.logged_contacts_by_band(_lines(spark, root))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qsoline.operators import sampling, summaries
+from qsoline.operators.ordering import with_running_total
 from qsoline.sources.tables import read_table
 
 SAMPLE_FRACTION = 0.5
@@ -176,3 +177,31 @@ SELECT f.tally_id, f.key, f.reading, g.mean, g.deviation, (f.reading - g.mean) /
 FROM f JOIN g ON f.key IS NOT DISTINCT FROM g.key
 WHERE abs((f.reading - g.mean) / g.deviation) > 3
 """
+
+
+def tally_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Running total of all tallies in the order they were recorded."""
+    return with_running_total(_tallies(spark, root).select("tally_id", "recorded_at", "value"),
+                              ["recorded_at", "tally_id"], "value")
+
+
+TALLY_RUNNING_TOTAL_SQL = """
+SELECT tally_id, recorded_at, value,
+       CAST(SUM(value) OVER (ORDER BY recorded_at, tally_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
+FROM tallies
+"""
+
+
+def weighted_tally_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Ten tallies of each key for review, larger values with a greater chance."""
+    return sampling.weighted_sample(_tallies(spark, root).select("tally_id", "key", "value"), "key", "tally_id", "value")
+
+
+WEIGHTED_TALLY_SAMPLE_SQL = """
+WITH p AS (SELECT tally_id, key, value, -ln((CAST(CAST('0x' || substr(md5('200:' || CAST(tally_id AS VARCHAR)), 1, 8)
+                  AS UBIGINT) AS DOUBLE) + 0.5) / 4294967296) / value AS priority
+           FROM tallies WHERE value > 0)
+SELECT tally_id, key, value, row_number() OVER (PARTITION BY key ORDER BY priority, tally_id) AS draw_no
+FROM p QUALIFY draw_no <= 10
+"""
