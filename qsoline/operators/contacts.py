@@ -178,9 +178,9 @@ def late_reports(contacts: DataFrame, max_delay_seconds: float = 3600.0) -> Data
             .where(F.col("delay_seconds") > max_delay_seconds))
 
 
-def reconcile_with_events(latest: DataFrame, events: DataFrame,
-                          tolerance_seconds: int = 600) -> DataFrame:
-    """Per UTC day of logging: contacts, and those with a matching logged-contact event.
+def with_confirmation(contacts: DataFrame, events: DataFrame, keep: list[str],
+                      tolerance_seconds: int = 600) -> DataFrame:
+    """``keep`` columns of each contact and whether a logged-contact event ``matched`` it.
 
     A contact matches when an event has the same normalised call sign and a
     time within ``tolerance_seconds`` of ``logged_at``.  Events are first reduced
@@ -190,26 +190,35 @@ def reconcile_with_events(latest: DataFrame, events: DataFrame,
     most three rows, however busy its call sign is.
     """
     width = F.lit(tolerance_seconds)
-    contacts = latest.select(
-        "contact_id", utc_day(F.col("logged_at")).alias("day"), "logged_at",
-        normalized_callsign(F.col("callsign")).alias("sign"),
-        F.floor(F.unix_seconds(F.col("logged_at")) / width).alias("_b"))
-    probes = contacts.select("contact_id", "day", "logged_at", "sign",
-                             F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1))
-                             .alias("_span"))
-    spans = (events.select(normalized_callsign(F.col("call")).alias("sign"), "event_time",
+    span = F.floor(F.unix_seconds(F.col("logged_at")) / width)
+    probes = contacts.select(*keep, F.col("logged_at").alias("_at"),
+                             normalized_callsign(F.col("callsign")).alias("_sign"),
+                             F.explode(F.array(span - 1, span, span + 1)).alias("_span"))
+    spans = (events.select(normalized_callsign(F.col("call")).alias("_sign"), "event_time",
                            F.floor(F.unix_seconds(F.col("event_time")) / width).alias("_span"))
-             .groupBy("sign", "_span")
+             .groupBy("_sign", "_span")
              .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last")))
-    gaps = [F.abs(seconds_between(F.col(end), F.col("logged_at"))) for end in ("_first", "_last")]
+    gaps = [F.abs(seconds_between(F.col(end), F.col("_at"))) for end in ("_first", "_last")]
     close = F.least(*gaps) <= tolerance_seconds
-    per_contact = (probes.join(spans, ["sign", "_span"], "left").groupBy("contact_id", "day")
-                   .agg(F.max(F.coalesce(close, F.lit(False))).alias("_matched")))
-    return (per_contact.groupBy("day")
-            .agg(F.count(F.lit(1)).alias("contacts"), F.count_if("_matched").alias("matched"))
+    return (probes.join(spans, ["_sign", "_span"], "left").groupBy(*keep)
+            .agg(F.max(F.coalesce(close, F.lit(False))).alias("matched")))
+
+
+def reconcile_with_events(latest: DataFrame, events: DataFrame,
+                          tolerance_seconds: int = 600) -> DataFrame:
+    """Per UTC day of logging: contacts, and those that a logged-contact event matches."""
+    dated = latest.withColumn("day", utc_day(F.col("logged_at")))
+    return (with_confirmation(dated, events, ["contact_id", "day"], tolerance_seconds).groupBy("day")
+            .agg(F.count(F.lit(1)).alias("contacts"), F.count_if("matched").alias("matched"))
             .withColumn("unmatched", F.col("contacts") - F.col("matched")))
 
 
+def unconfirmed_contacts(latest: DataFrame, events: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
+    """``contact_id, revision, callsign, logged_at`` of the contacts that no logged-contact event matches."""
+    keep = ["contact_id", "revision", "callsign", "logged_at"]
+    return with_confirmation(latest, events, keep, tolerance_seconds).where(~F.col("matched")).drop("matched")
+
+
 def band_activity(events: DataFrame, latest: DataFrame, prefix_map: DataFrame,
                   tolerance_seconds: int = 600) -> DataFrame:
     """Per day, band, country and logging station: logged-contact events and their contacts.

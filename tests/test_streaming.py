@@ -234,3 +234,33 @@ def test_command_line_enrichment_stream(spark, odd):
                  "--ranges", f"{odd}/range_lines.parquet"]) == 0
     got = read_upsert_log(spark, out, ["contact_id"], order=["revision"])
     assert got.count() == contacts.select("contact_id").distinct().count()
+
+
+def test_contact_watch_reports_and_withdraws(spark):
+    work = fresh_output_dir(spark, "test_contact_watch")
+    folders, out, ckpt = [join_path(work, p) for p in ("contacts", "lines")], join_path(work, "out"), join_path(work, "ckpt")
+    schemas = ["contact_id long, revision int, callsign string, logged_at timestamp", "line string"]
+    streams = [parquet_stream(spark, join_path(f, "*"), spark.createDataFrame([], s).schema) for f, s in zip(folders, schemas)]
+
+    def at(minutes):
+        return T0 + dt.timedelta(minutes=minutes)
+
+    def event(call, minutes):  # a made-up line of a station log
+        return (f"{at(minutes):%Y-%m-%dT%H:%M:%S}.000Z INFO qso: contact logged call={call} band=20m mode=CW",)
+
+    def wave(number, contacts, lines):
+        for folder, schema, rows in zip(folders, schemas, (contacts, lines)):
+            _land(spark, rows, schema, join_path(folder, f"c{number}"))
+        for query in jobs.watch_contacts(*streams, out, ckpt):
+            query.awaitTermination()
+        return tuple({r["contact_id"] for r in read(spark, out).collect()}
+                     for read in (jobs.read_open_reports, jobs.read_unconfirmed_contacts))
+
+    # Made-up contacts: 1 is confirmed at once, 2 late, 3 by a correction of its sign, 4 and 5 never.
+    first = [(1, 1, "K1A", at(0)), (2, 1, " k1b", at(1)), (3, 1, "K1X", at(2)), (4, 1, None, at(3)), (1, 1, "K1A", at(0))]
+    assert wave(0, first, [event("k1a", 9), event("K1C", 2)]) == (set(), {2, 3, 4})
+    # both streams are hours further, so the time of the first contacts is over
+    assert wave(1, [(6, 1, "K1D", at(600))], [event("K1D", 600)]) == ({2, 3, 4}, {2, 3, 4})
+    # a late event, a late correction and a contact that is itself too late for a report
+    assert wave(2, [(3, 2, "K1C", at(2)), (5, 1, "K1E", at(4))], [event("K1B", 11)]) == ({4}, {4, 5})
+    assert wave(3, [], []) == ({4}, {4, 5})
