@@ -70,26 +70,40 @@ NOTICES = {
 
 # A copyright statement: a mark with a year, a placeholder, a second mark or, at the start of a
 # paragraph, a name.  It goes on to the end of the sentence or paragraph, or to the words that
-# follow such statements in licences, so line breaks play no part.
+# follow such statements in licences, so line breaks play no part.  The patterns expect a text from
+# _with_short_gaps, where a vertical tab marks the start of a paragraph; so they take linear time.
 _MARK = r"(?:\bcopyright\b|\(c\)|©)"
 _STATEMENT = re.compile(
     rf"(?:{_MARK}(?:[\s:]*{_MARK})+|©|{_MARK}[\s:]*(?:by\s+)?(?=(?:19|20)\d\d|[\[<{{]|year\b|yyyy\b)"
-    r"|(?:\A|\n\s*\n)\W*(?-i:Copyright)\s+(?!licen[cs]e|notice|and\b|law|act\b|holder|owner|statement)"
+    r"|\v(?-i:Copyright)\s+(?!licen[cs]e|notice|and\b|law|act\b|holder|owner|statement)"
     r"(?:by\s+)?(?-i:[A-Z]))"
     r".*?(?:\Z|(?<!\binc)(?<!\bltd)(?<!\bco)(?<!\bcorp)(?<!\b\w)\.(?=\s|\Z)|(?=\n\s*\n"
     r"|\b(?:all\s+rights\s+reserved|everyone\s+is\s+permitted|permission\s+(?:is|to)|redistribution"
     r"|licen[cs]ed\s+under|released\s+under|\w+\s+comes\s+with|this|the\s+above)\b))",
     re.IGNORECASE | re.DOTALL)
 _STATEMENT_WITH_RIGHTS = re.compile(
-    _STATEMENT.pattern + r"(?:\W*all\s+rights\s+reserved\b)?", re.IGNORECASE | re.DOTALL)
+    _STATEMENT.pattern + r"(?:\W{0,100}all\s+rights\s+reserved\b)?", re.IGNORECASE | re.DOTALL)
 _WORD = re.compile(r"[^\W_]+")
 _DIGESTS = StructType([StructField("whole", StringType()),
                        StructField("lines", ArrayType(StringType()))])
 
 
+_GAP = re.compile(r"\s+")
+_BEFORE_COPYRIGHT = re.compile(r"(?:\A|(?<=\w))\W*+(?=Copyright\s)")
+
+
+def _with_short_gaps(text: str) -> str:
+    """``text`` with one or two characters for each stretch of white space, two line feeds between paragraphs.
+
+    "Copyright" gets a vertical tab in front where it is the first word of a paragraph.
+    """
+    text = _GAP.sub(lambda gap: (" ", "\n", "\n\n")[min(gap[0].count("\n"), 2)], text)
+    return _BEFORE_COPYRIGHT.sub(lambda gap: gap[0] + "\v" if gap.start() == 0 or "\n\n" in gap[0] else gap[0], text)
+
+
 def _canonical(text: str, left_out: re.Pattern[str]) -> str:
     if _has_mark(text):
-        text = left_out.sub("\n\n", text)
+        text = left_out.sub("\n\n", _with_short_gaps(text))
     same = EQUIVALENT.get
     return " ".join([same(w, w) for w in _WORD.findall(text.lower())])
 

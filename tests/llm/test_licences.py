@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import textwrap
+import time
 
 import pytest
 
@@ -74,3 +75,22 @@ def test_notice_after_a_copyright_statement(spark):
     got = {r["doc_id"]: (r["licence"], r["notices"]) for r in licences.scan_licences(df).collect()}
     assert got == {0: (None, ["LicenseRef-all-rights-reserved"]), 1: ("MIT", ["MIT"]), 2: (None, []), 3: (None, [])}
     assert licences.canonical_text(texts[3]) == "c you must retain notices"
+
+
+@pytest.mark.parametrize("filler", ["\n", " ", "-", "\n\n-", ". ", "©. ", "(c) ", "copyright ", "(c):", "x", "Copyright \n\n"])
+def test_long_fillers_take_little_time(filler):
+    # Made-up texts: a notice between very long stretches of the same characters.
+    text = f"copyright{filler * 50_000}\n\nReleased under the MIT License.\n\n{filler * 50_000}"
+    started = time.process_time()
+    licences.canonical_text(text)
+    licences.canonical_lines(text)
+    assert time.process_time() - started < 10
+
+
+def test_copyright_at_the_start_of_a_paragraph():
+    # Holders made up for the test.
+    want = "some words released under the mit license"
+    for gap in ("\n\n", "\n \t\n", "\n\n * ", " *\n *\n\n"):
+        text = f"Some words.{gap}Copyright 2020 Jane Doe.{gap}Copyright Jane Doe{gap}Released under the MIT License."
+        assert licences.canonical_text(text) == want
+    assert licences.canonical_text("Some words. Copyright Jane") == "some words copyright jane"
