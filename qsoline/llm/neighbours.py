@@ -104,60 +104,79 @@ def _search_block(k: int):
     return search
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS,
-                       tables: int = TABLES, probes: int = PROBES) -> DataFrame:
-    """``query_id, rank, vec_id, score`` of up to ``k`` neighbours of each query.
+_SAME = ["key_a", "key_b"]  # name a vector by its hashes
+_BUCKETS = "key_a long, key_b long, size int, vector array<double>, ids array<long>, role string, table int, axis int"
 
-    ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` selects the queries.
-    A vector is never its own neighbour; equal scores go to the smaller id.
-    """
-    vector = F.col("embedding").cast("array<double>")
-    rows = (vectors.where(F.col("vec_id").isNotNull())
-            .select("vec_id", vector.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-            .where(_usable(F.col("vector")))
-            .withColumns({"key_a": F.xxhash64(F.lit(1), "vector"), "key_b": F.xxhash64(F.lit(2), "vector")}))
-    same = ["key_a", "key_b"]
-    smallest = Window.partitionBy(*same).orderBy("vec_id")
-    # equal vectors: the k + 1 smallest ids are all that any query can need
-    kept = (rows.withColumn("nth", F.dense_rank().over(smallest)).where(F.col("nth") <= k + 1)
-            .groupBy(*same).agg(F.first("vector").alias("vector"), F.array_sort(F.collect_set("vec_id")).alias("ids")))
-    asked = rows.where("is_query").select(*same, F.col("vec_id").alias("query_id")).distinct()
-    asked = staged(asked, "neighbour_queries")
-    marks = asked.select(*same).distinct().withColumn("is_query", F.lit(True))
-    distinct = kept.join(marks, same, "left").select(
-        *same, "vector", "ids", F.coalesce("is_query", F.lit(False)).alias("is_query"),
-        F.size("vector").alias("size"))
-    hashed = staged(distinct.mapInPandas(
-        _bucket_rows(tables, probes), "key_a long, key_b long, size int, vector array<double>, "
-        "ids array<long>, role string, table int, axis int"), "neighbour_buckets")
+
+def _best_in_buckets(rows: DataFrame, k: int) -> DataFrame:
+    """``key_a, key_b, vec_id, score, place``: the ``k + 1`` best ids that each query's buckets hold."""
     bucket = ["size", "table", "axis"]
     groups = [*bucket, "index_blocks", "query_blocks"]
-    counts = hashed.groupBy(*bucket).agg(
+    counts = rows.groupBy(*bucket).agg(
         F.ceil(F.count_if(F.col("role") == "index") / BLOCK_ROWS).alias("index_blocks"),
         F.ceil(F.count_if(F.col("role") == "query") / BLOCK_ROWS).alias("query_blocks"))
-    placed = hashed.join(counts, bucket)
+    placed = rows.join(counts, bucket)
 
     def dealt(role: str, own: str, other: str) -> DataFrame:
         """Rows of one side, each in a block of its own side, for every block of the other."""
         return (placed.where((F.col("role") == role) & (F.col(other) > 0))
                 .withColumn(own, F.pmod(F.xxhash64("key_b"), F.col(own)))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)))
-                .select(*[F.col(c).alias(c) for c in [*same, "vector", "ids", *groups]]))
+                .select(*[F.col(c).alias(c) for c in [*_SAME, "vector", "ids", *groups]]))
 
     found = (dealt("index", "index_blocks", "query_blocks").groupBy(*groups)
              .cogroup(dealt("query", "query_blocks", "index_blocks").groupBy(*groups))
              .applyInPandas(_search_block(k), "key_a long, key_b long, ids array<long>, score double"))
     # the same pair found in several tables has the same ids
-    best = Window.partitionBy(*same).orderBy(F.desc("score"), "vec_id")
-    top = staged(found.select(*same, F.explode("ids").alias("vec_id"), "score")
-                 .groupBy(*same, "vec_id").agg(F.max("score").alias("score"))
-                 .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1), "neighbours")
+    best = Window.partitionBy(*_SAME).orderBy(F.desc("score"), "vec_id")
+    return staged(found.select(*_SAME, F.explode("ids").alias("vec_id"), "score")
+                  .groupBy(*_SAME, "vec_id").agg(F.max("score").alias("score"))
+                  .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1), "neighbours")
+
+
+def _ranked(asked: DataFrame, top: DataFrame, k: int) -> DataFrame:
     per_query = Window.partitionBy("query_id").orderBy("place")
-    return (asked.join(top, same).where(F.col("query_id") != F.col("vec_id"))
+    return (asked.join(top, _SAME).where(F.col("query_id") != F.col("vec_id"))
             .withColumn("rank", F.row_number().over(per_query)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS,
+                       tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+    """``query_id, rank, vec_id, score`` of up to ``k`` neighbours of each query.
+
+    ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` selects the queries.
+    A vector is never its own neighbour; equal scores go to the smaller id.  Queries whose
+    buckets hold fewer than ``k`` others are compared with all vectors, in blocks.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    rows = (vectors.where(F.col("vec_id").isNotNull())
+            .select("vec_id", vector.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
+            .where(_usable(F.col("vector")))
+            .withColumns({"key_a": F.xxhash64(F.lit(1), "vector"), "key_b": F.xxhash64(F.lit(2), "vector")}))
+    smallest = Window.partitionBy(*_SAME).orderBy("vec_id")
+    # equal vectors: the k + 1 smallest ids are all that any query can need
+    kept = (rows.withColumn("nth", F.dense_rank().over(smallest)).where(F.col("nth") <= k + 1)
+            .groupBy(*_SAME).agg(F.first("vector").alias("vector"), F.array_sort(F.collect_set("vec_id")).alias("ids")))
+    asked = rows.where("is_query").select(*_SAME, F.col("vec_id").alias("query_id")).distinct()
+    asked = staged(asked, "neighbour_queries")
+    marks = asked.select(*_SAME).distinct().withColumn("is_query", F.lit(True))
+    distinct = kept.join(marks, _SAME, "left").select(
+        *_SAME, "vector", "ids", F.coalesce("is_query", F.lit(False)).alias("is_query"),
+        F.size("vector").alias("size"))
+    hashed = staged(distinct.mapInPandas(_bucket_rows(tables, probes), _BUCKETS), "neighbour_buckets")
+    found = staged(_ranked(asked, _best_in_buckets(hashed, k), k), "neighbours_found")
+    full = found.where(F.col("rank") == k).select("query_id")
+    short = staged(asked.join(full, "query_id", "left_anti"), "neighbours_short")
+    if short.isEmpty():
+        return found
+    # one bucket for all vectors of a length
+    everything = hashed.where((F.col("role") == "index") & (F.col("table") == 0)).withColumn("axis", F.lit(0))
+    missing = everything.join(short.select(*_SAME).distinct(), _SAME, "left_semi").withColumn("role", F.lit("query"))
+    exact = _ranked(short, _best_in_buckets(everything.unionByName(missing), k), k)
+    return found.join(short.select("query_id").distinct(), "query_id", "left_anti").unionByName(exact)
+
+
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The nearest embeddings of every fiftieth one."""
     return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)

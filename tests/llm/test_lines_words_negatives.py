@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qsoline.llm import hard_negatives, line_dedup, spellings
+from qsoline.llm import hard_negatives, line_dedup, neighbours, spellings
 from tests.conftest import duck, rows_of
 
 
@@ -119,3 +119,14 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch):
         got = hard_negatives.hard_negatives(vectors, F.col("vec_id") % 5 == 0)
         assert sorted(map(tuple, got.collect())) == negatives_by_hand(rows)
     assert hard_negatives.embedding_negatives(vectors.limit(0)).isEmpty()
+
+
+def test_few_vectors_are_all_neighbours(spark):
+    # Made-up vectors: five of one length, all of them queries, and a lonely one of another length.
+    rng = np.random.default_rng(8)
+    rows = [(i, [float(x) for x in rng.normal(size=16)]) for i in range(5)] + [(9, [1.0, 2.0])]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    unit = {i: np.array(v) / np.linalg.norm(v) for i, v in rows}
+    want = {i: sorted((j for j in range(5) if j != i), key=lambda j: -(unit[i] @ unit[j])) for i in range(5)}
+    assert {i: [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == i] for i in range(5)} == want
+    assert len(got) == 20
