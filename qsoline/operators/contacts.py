@@ -312,3 +312,24 @@ def new_countries(enriched: DataFrame) -> DataFrame:
                           F.col("_first.contact_id").alias("first_contact_id"),
                           F.col("_first.callsign").alias("first_callsign"),
                           F.col("_first.logged_at").alias("first_logged_at"), "contacts")
+
+
+# Size of a call-sign sketch: 2^14 registers estimate within about 1%.
+SKETCH_SIZE = 14
+
+
+def daily_callsign_sketches(contacts: DataFrame) -> DataFrame:
+    """``day, signs``: a summary of the call signs logged on each UTC day, which can be merged with others."""
+    return (contacts.groupBy(utc_day(F.col("logged_at")).alias("day"))
+            .agg(F.hll_sketch_agg(normalized_callsign(F.col("callsign")), SKETCH_SIZE).alias("signs")))
+
+
+def callsigns_in_periods(summaries: DataFrame, days: int = 30) -> DataFrame:
+    """Per day of the summaries, about how many distinct call signs the ``days`` days that end with it hold.
+
+    Only summaries are read.  A day may have several, such as one for reports that came late.
+    """
+    ends = summaries.select("day").distinct()
+    reached = summaries.select("signs", F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"))
+    return (reached.join(ends, "day").groupBy("day")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("signs")).alias("callsigns")))

@@ -230,3 +230,22 @@ def triage_rate_by_host(lines: DataFrame) -> DataFrame:
                  F.count_if(contains_term(line, "warning")).alias("warning_lines"))
             .withColumn("error_share", F.try_divide(F.col("error_lines").cast("double"),
                                                     F.col("lines"))))
+
+
+def sessions(events: DataFrame, quiet_seconds: int = 1800) -> DataFrame:
+    """Per host, runs of events with at most ``quiet_seconds`` between them: start, end and ``contacts``.
+
+    Events within one span of ``quiet_seconds`` always belong together, so they are first reduced to
+    one row per host and span; only these are ordered, so a busy host stays small.
+    """
+    span = F.floor(F.unix_micros(F.col("event_time")) / F.lit(quiet_seconds * 1_000_000))
+    spans = (events.where(F.col("event_time").isNotNull()).groupBy("host", span.alias("_span"))
+             .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+                  F.count(F.lit(1)).alias("_events")))
+    order = Window.partitionBy("host").orderBy("_span")
+    quiet = seconds_between(F.col("_first"), F.lag("_last").over(order)) > quiet_seconds
+    numbered = (spans.withColumn("_new", F.coalesce(quiet, F.lit(False)).cast("int"))
+                .withColumn("_session", F.sum("_new").over(order)))
+    return (numbered.groupBy("host", "_session")
+            .agg(F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"),
+                 F.sum("_events").alias("contacts")).drop("_session"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,14 +60,19 @@ def token_counts(lines: DataFrame, line: str = "line") -> DataFrame:
 def top_tokens(lines: DataFrame, share: float = 0.01, line: str = "line") -> DataFrame:
     """Tokens holding at least ``share`` of all non-empty token occurrences.
 
-    The counts come from a heavy-hitter sketch of fixed size, taken in the same
+    The counts come from a heavy-hitter sketch, taken in the same
     pass as the total, so only sketches cross the shuffle however large the
     vocabulary is.  Tokens are kept from three quarters of the share on, which
-    leaves room for the sketch's error.
+    leaves room for the sketch's error.  The sketch grows as the share gets smaller, which
+    must be 0.0005 at least.
     """
+    if share < 0.0005:
+        raise ValueError("share must be at least 0.0005")
+    most = math.ceil(1 / (0.75 * share))  # more tokens can't have so large a share
+    tracked = 1 << math.ceil(math.log2(160 / share))
     sketch = (_nonempty_tokens(lines, line)
               .agg(F.count(F.lit(1)).alias("total"),
-                   F.expr("approx_top_k(token, 200, 16384)").alias("top")))
+                   F.expr(f"approx_top_k(token, {most}, {tracked})").alias("top")))
     return (sketch.select("total", F.inline("top"))
             .where(F.col("count") >= F.lit(0.75 * share) * F.col("total"))
             .select(F.col("item").alias("token"), F.col("count").alias("approx_occurrences")))

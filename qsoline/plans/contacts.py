@@ -14,6 +14,7 @@ from qsoline.functions.logline import parse_log_line
 from qsoline.operators import contacts as ops
 from qsoline.operators import logs as log_ops
 from qsoline.operators import ranges, stations
+from qsoline.operators.quantiles import exact_quantiles
 from qsoline.operators.watchlist import mentions
 from qsoline.plans.logs import PARSED_LOG_QUERY
 from qsoline.session import fresh_output_dir, join_path
@@ -478,3 +479,33 @@ SELECT t.line_id, s.callsign FROM t JOIN s ON contains(t.text, s.callsign)
 def station_nearest_station(spark: SparkSession, root: str) -> DataFrame:
     """For each logging station, the nearest other one and the metres to it."""
     return stations.nearest_stations(_latest(spark, root))
+
+
+def exact_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile of latest-revision contact distances."""
+    latest = ops.latest_revisions(_contacts(spark, root).select(
+        "contact_id", "revision", "contactlat", "contactlong", "mylat", "mylong"))
+    path = fresh_output_dir(spark, "exact_distance_quantiles")
+    ops.contact_distances(latest).select("distance_m").write.parquet(path)
+    n, found = exact_quantiles(spark.read.schema("distance_m DOUBLE").parquet(path), "distance_m", [0.5, 0.9, 0.99])
+    return spark.createDataFrame([(n, *found)], "n BIGINT, p50 DOUBLE, p90 DOUBLE, p99 DOUBLE")
+
+
+def add_callsign_summaries(contacts: DataFrame, table: str) -> DataFrame:
+    """Add the daily call-sign summaries of new ``contacts`` to the stored ``table`` and return all of it.
+
+    Earlier reports of a day are not read again: a day that gets late reports has one more summary.
+    """
+    ops.daily_callsign_sketches(contacts).write.mode("append").parquet(table)
+    return contacts.sparkSession.read.schema("day DATE, signs BINARY").parquet(table)
+
+
+def callsigns_in_period(spark: SparkSession, root: str) -> DataFrame:
+    """About how many distinct call signs were worked in the 30 days up to each day, from daily summaries.
+
+    The contacts come in two batches, by the time they were received.
+    """
+    contacts, table = _contacts(spark, root), fresh_output_dir(spark, "callsigns_in_period")
+    late = F.col("received_at") >= F.lit(MERGE_CUTOFF).cast("timestamp")
+    add_callsign_summaries(contacts.where(~late), table)
+    return ops.callsigns_in_periods(add_callsign_summaries(contacts.where(late), table))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qsoline.operators import logs, templates, text
+from qsoline.operators import changes, logs, templates, text
 from qsoline.session import fresh_output_dir
 from qsoline.sources.tables import read_table
 from qsoline.sources.text import read_text_lines
@@ -297,6 +297,11 @@ WHERE epoch_us(silent_until) - epoch_us(silent_from) > 3600000000
 """
 
 
+def host_rate_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per host, periods of steady log volume, cut where the volume shifts to a new level."""
+    return changes.rate_changes(_lines(spark, root))
+
+
 def log_file_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of line positions missing from each collected log file."""
     return logs.file_gaps(_lines(spark, root))

@@ -264,3 +264,30 @@ def test_contact_watch_reports_and_withdraws(spark):
     # a late event, a late correction and a contact that is itself too late for a report
     assert wave(2, [(3, 2, "K1C", at(2)), (5, 1, "K1E", at(4))], [event("K1B", 11)]) == ({4}, {4, 5})
     assert wave(3, [], []) == ({4}, {4, 5})
+
+
+def test_station_sessions_close_and_merge(spark):
+    work = fresh_output_dir(spark, "test_station_sessions")
+    landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
+    schema = "host string, file_name string, line_no long, line string"
+    stream = parquet_stream(spark, join_path(landing, "*"), spark.createDataFrame([], schema).schema)
+
+    def wave(number, *events):
+        # Made-up lines of a station log: position and minute.
+        rows = [("h", "f.log", no, f"{T0 + dt.timedelta(minutes=minute):%Y-%m-%dT%H:%M:%S}.000Z INFO qso: "
+                 "contact logged call=K1A band=20m mode=CW") for no, minute in events]
+        _land(spark, rows, schema, join_path(landing, f"c{number}"))
+        for query in jobs.watch_station_sessions(stream, out, ckpt):
+            query.awaitTermination()
+        start = T0.timestamp()
+        return tuple(sorted(((r["started_at"].timestamp() - start) / 60, (r["ended_at"].timestamp() - start) / 60, r["contacts"])
+                            for r in read(spark, out).collect())
+                     for read in (jobs.read_closed_sessions, jobs.read_station_sessions))
+
+    # events half an hour apart belong together; position 2 is shipped twice
+    assert wave(0, (1, 0), (2, 30), (2, 30), (3, 61)) == ([], [(0, 30, 2), (61, 61, 1)])
+    # a little late, an event joins both sessions; then hours pass and the session is put out
+    assert wave(1, (4, 45)) == ([], [(0, 61, 4)])
+    assert wave(2, (5, 600)) == ([(0, 61, 4)], [(0, 61, 4), (600, 600, 1)])
+    # a very late event still extends it
+    assert wave(3, (6, 80), (1, 0)) == ([(0, 61, 4)], [(0, 80, 5), (600, 600, 1)])
