@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from qsoline.functions.substrings import FIRST_BYTES, KEY_BYTES, possible_keys, term_slots
 
-# The filter has 16 to 32 bits a term, and 2^27 bits (16 MB) at most.
+# The filter has at least 512 bits a term, so that little else passes, but 2^27 bits (16 MB) at most.
 MOST_FILTER_BITS = 27
 
 
@@ -28,7 +28,7 @@ def mentions(rows: DataFrame, text: Column, terms: DataFrame, keep=("line_id",))
               .withColumn("bytes", F.col("term").cast("binary")))
     sizes = (listed.groupBy(F.least(F.octet_length("term"), F.lit(KEY_BYTES)).alias("length"))
              .agg(F.count(F.lit(1)).alias("terms"), F.max(F.octet_length("term")).alias("longest")).collect())
-    bits = min(MOST_FILTER_BITS, max(15, sum(r["terms"] for r in sizes).bit_length() + 4))
+    bits = min(MOST_FILTER_BITS, max(15, sum(r["terms"] for r in sizes).bit_length() + 9))
     slots = listed.select("bytes").mapInArrow(term_slots(bits), "slot long")
     number = F.col("slot") + 1  # bitmaps count buckets and values from 1
     parts = (slots.groupBy((F.bitmap_bucket_number(number) - 1).alias("bucket"))
