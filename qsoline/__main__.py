@@ -12,12 +12,14 @@ printed.  ``python -m qsoline list`` prints the available jobs.
 Streaming jobs run over a landing folder of Parquet files:
 
     python -m qsoline stream <job> <landing> <out> <checkpoint> [--ranges FILE]
-                             [--every INTERVAL]
+                             [--every INTERVAL] [--text]
 
 ``<job>`` is a function of :mod:`qsoline.streaming.jobs`; the schema is read
 from the files already landed.  Without ``--every`` the job processes what
 has landed and stops (run it again later to continue from the checkpoint);
-with ``--every "1 minute"`` it keeps running.  ``enrich_contact_stream``
+with ``--every "1 minute"`` it keeps running.  With ``--text``, the landing folder
+holds raw text files instead, for the jobs ``ingest_text``, ``ingest_csv`` and
+``ingest_logged_contacts`` (station logs in folders named ``host=<host>``).  ``enrich_contact_stream``
 needs ``--ranges``, the range-line table.
 """
 
@@ -44,7 +46,11 @@ def _jobs() -> dict[str, object]:
 
 
 STREAM_JOBS = ("ingest_text", "ingest_csv", "running_mean_by_key", "running_triage_counts",
-               "hourly_line_counts", "daily_contact_counts", "enrich_contact_stream")
+               "hourly_line_counts", "daily_contact_counts", "enrich_contact_stream",
+               "ingest_logged_contacts")
+# Jobs that read raw text files, with the columns they keep beside the line.
+TEXT_JOBS = {"ingest_text": {"keep": ["file_name"]}, "ingest_csv": {"keep": ["file_name"]},
+             "ingest_logged_contacts": {}}
 
 
 def run_stream(argv: list[str]) -> int:
@@ -56,13 +62,19 @@ def run_stream(argv: list[str]) -> int:
     parser.add_argument("checkpoint", help="checkpoint folder")
     parser.add_argument("--ranges", help="range-line Parquet table, for enrich_contact_stream")
     parser.add_argument("--every", help="trigger interval; without it, process what has landed")
+    parser.add_argument("--text", action="store_true", help="the landing folder holds raw text files")
     args = parser.parse_args(argv)
+    if args.text and args.job not in TEXT_JOBS:
+        parser.error(f"--text works with {', '.join(TEXT_JOBS)}")
     from qsoline.session import build_session
-    from qsoline.sources.streams import parquet_stream
+    from qsoline.sources.streams import parquet_stream, text_stream
     from qsoline.streaming import jobs
 
     spark = build_session()
-    stream = parquet_stream(spark, args.landing, spark.read.parquet(args.landing).schema)
+    if args.text:
+        stream = text_stream(spark, args.landing, folders=("host",) if args.job == "ingest_logged_contacts" else ())
+    else:
+        stream = parquet_stream(spark, args.landing, spark.read.parquet(args.landing).schema)
     trigger = {"processingTime": args.every} if args.every else None
     if args.job == "enrich_contact_stream":
         if not args.ranges:
@@ -73,7 +85,8 @@ def run_stream(argv: list[str]) -> int:
         prefix_map = prefix_country_map(load_range_table(spark.read.parquet(args.ranges))).cache()
         started = jobs.enrich_contact_stream(stream, prefix_map, args.out, args.checkpoint, trigger)
     else:
-        started = getattr(jobs, args.job)(stream, args.out, args.checkpoint, trigger=trigger)
+        kept = TEXT_JOBS[args.job] if args.text else {}
+        started = getattr(jobs, args.job)(stream, args.out, args.checkpoint, trigger=trigger, **kept)
     for query in (started if isinstance(started, tuple) else (started,)):
         query.awaitTermination()
     return 0

@@ -65,6 +65,8 @@ def rate_changes(lines: DataFrame, period_cost: float = PERIOD_COST) -> DataFram
         periods = steady_periods(rows["hour"].to_numpy(), rows["lines"].to_numpy(), period_cost)
         return pd.DataFrame(periods, columns=["hour", "hours", "lines"]).assign(host=rows["host"].iloc[0])
 
-    periods = counts.groupBy("host").applyInPandas(cut, "host string, hour long, hours long, lines long")
+    # few bytes but much work: keep Spark from putting all hosts into one task
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    periods = counts.repartition(tasks, "host").groupBy("host").applyInPandas(cut, "host string, hour long, hours long, lines long")
     return periods.select("host", F.timestamp_seconds(F.col("hour") * 3600).alias("from_hour"), "hours", "lines",
                           (F.col("lines") / F.col("hours")).alias("lines_per_hour"))
