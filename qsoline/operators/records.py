@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qsoline.functions.csvline import csv_fields, csv_line_is_well_formed
-from qsoline.functions.jsonline import (PERSON_FIELDS, json_object_keys_or_null,
-                                        person_struct, stray_keys)
+from qsoline.functions.jsonline import PERSON_FIELDS, json_objects, person_struct, stray_keys
 
 
 # --- CSV -------------------------------------------------------------------
@@ -98,23 +97,17 @@ def csv_key_variants(records: DataFrame) -> DataFrame:
 
 # --- JSON Lines --------------------------------------------------------------
 
-def flag_json_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_keys``: the top-level keys, or null when the line is not one object."""
-    return lines.withColumn("_keys", json_object_keys_or_null(F.col(line)))
-
-
 def person_records(lines: DataFrame, keep=("line_id",), line: str = "line") -> DataFrame:
     """Well-formed person lines as ``name, age, birth`` strings plus ``stray_keys``."""
-    flagged = flag_json_lines(lines, line).where(F.col("_keys").isNotNull())
-    person = person_struct(F.col(line))
-    return flagged.select(*keep, *[person[f].alias(f) for f in PERSON_FIELDS],
-                          stray_keys(F.col("_keys")).alias("stray_keys"))
+    parsed = lines.select(*keep, line, F.explode(json_objects(F.col(line))).alias("_fields"))
+    person = person_struct(F.col(line), F.col("_fields"))
+    return parsed.select(*keep, *[person[f].alias(f) for f in PERSON_FIELDS],
+                         stray_keys(F.map_keys("_fields")).alias("stray_keys"))
 
 
 def person_rejects(lines: DataFrame, keep=("line_id",), line: str = "line") -> DataFrame:
     """Lines that do not hold exactly one JSON object, unchanged."""
-    return (flag_json_lines(lines, line).where(F.col("_keys").isNull())
-            .select(*keep, line))
+    return lines.where(F.size(json_objects(F.col(line))) == 0).select(*keep, line)
 
 
 def person_json(persons: DataFrame, keep=("line_id",)) -> DataFrame:

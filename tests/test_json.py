@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from qsoline.functions.jsonline import json_object_keys_or_null
+from qsoline.functions.jsonline import json_objects
 from qsoline.operators import records
 from qsoline.plans import records as jobs
 from qsoline.session import fresh_output_dir
@@ -107,10 +107,19 @@ def test_only_one_whole_object_is_a_record(spark):
     bad = ['{"name":"A"} {"name":"B"}', '{"name":"A"},{"b":1}', '{"name":"A"}}', "{'name':'A'}", "[]", "null", ""]
     good = ['\t{"name":"A"}\t', ' {"name":"A","x":{"y":[1]}} ', "{}"]
     df = spark.createDataFrame([(line,) for line in bad + good], "line string")
-    got = {r[0]: r[1] is not None for r in df.select("line", json_object_keys_or_null(F.col("line"))).collect()}
+    got = {r[0]: len(r[1]) == 1 for r in df.select("line", json_objects(F.col("line"))).collect()}
     assert got == {**dict.fromkeys(bad, False), **dict.fromkeys(good, True)}
 
 
+def test_a_repeated_key_gives_its_last_value(spark):
+    """Lines made up for the test."""
+    df = spark.createDataFrame([(1, '{"name":"A","name":"B","age":1,"age":2.50}'), (2, '{"name":"A","x":0,"name":null}'),
+                                (3, '{"name":"A"},"mark":1}'), (4, None)], "line_id long, line string")
+    got = {r["line_id"]: (r["name"], r["age"]) for r in records.person_records(df).collect()}
+    assert got == {1: ("B", "2.50"), 2: (None, None)}
+    assert {r["line_id"] for r in records.person_rejects(df).collect()} == {3, 4}
+
+
 def test_numbers_stay_as_written(spark):
     # Made-up person lines with unusual numbers, and digits inside strings and nested values.
     lines = ['{"name":"A 1.50 \\" 2e1","age":1.50,"birth":-1e2}', '{"name":1E+3,"age":[1,2],"birth":{"y":7}}',
