@@ -40,6 +40,22 @@ def row_to_keep(key: str, doc_id: str) -> Column:
     return F.coalesce(F.min_by(key, doc_id), F.min(key)).alias("keep_key")
 
 
+# Keys that are joined apart from the others because they have the most rows.
+HOT_KEYS = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join ``rows`` with the one row that ``groups`` has for each ``key``; ``size`` counts the key's rows.
+
+    The ``HOT_KEYS`` largest groups are broadcast, so their rows stay where they
+    are.  Any other key has less than one in ``HOT_KEYS`` of the rows, and those
+    are shuffled.  ``groups`` must give the same rows each time it is read.
+    """
+    hot = groups.orderBy(F.desc(size), key).limit(HOT_KEYS)
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(rest.join(groups, key))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z, and no other letters, in lower case."""
     plain = F.length(text) == F.octet_length(text)

@@ -4,8 +4,9 @@ The first pass hashes every text into a fixed number of slots and keeps, as
 bitmaps, the slots hit more than once.  The second pass tests each row against
 those bitmaps: a row with a slot of its own cannot have a copy and passes
 straight through; only the others are shuffled and compared by their digest.
-The filter never misses a copy.  When it fills up, more rows without copies are
-compared too, and the result stays the same.
+The filter never misses a copy.  It grows with the number of rows up to a fixed
+size; from then on more rows without copies are compared too, and the result
+stays the same.
 
 Texts are equal when they are identical after each run of ASCII white space is
 replaced by one space.  A null text counts as empty.  Of equal texts exactly one
@@ -20,12 +21,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qsoline.llm.common import keyed_rows, row_to_keep, staged
+from qsoline.llm.common import join_groups, keyed_rows, row_to_keep, staged
 from qsoline.sources.tables import read_table
 
-# Bits of the filter.  It is sent to every executor: one bit each, 16 MB in all.
-FILTER_BITS = 1 << 27
 HASHES = 2
+BITS_PER_ROW = 16
+# The filter is sent to every executor: 128 MB at most, enough for 67 million rows at full strength.
+MOST_BITS = 1 << 30
+
+
+def filter_bits(rows: int) -> int:
+    """Bits of a filter for so many rows: a power of two."""
+    return min(MOST_BITS, max(1 << 16, 1 << (BITS_PER_ROW * rows - 1).bit_length()))
 
 
 def text_digest(text: Column) -> Column:
@@ -41,7 +48,7 @@ def _slots(digest: Column, bits: int) -> list[Column]:
             for i in range(HASHES)]
 
 
-def repeat_filter(digests: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+def repeat_filter(digests: DataFrame, bits: int) -> DataFrame:
     """First pass: bitmaps of the slots that more than one row of ``digest`` falls into."""
     repeated = (digests.select(F.explode(F.array(*_slots(F.col("digest"), bits))).alias("slot"))
                 .groupBy("slot").count().where("count > 1"))
@@ -56,13 +63,16 @@ def _bit_is_set(bits: Column, slot: Column) -> Column:
 
 
 def split_by_filter(rows: DataFrame, digest: Column, filter_: DataFrame,
-                    bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
+                    bits: int) -> tuple[DataFrame, DataFrame]:
     """Second pass: ``(rows that may have a copy, rows that have none)``."""
     values = F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row")
     tested = rows.select(values, digest.alias("digest"))
     flags = []
     for i, slot in enumerate(_slots(F.col("digest"), bits)):
-        part = filter_.select(F.col("bucket").alias(f"bucket{i}"), F.col("bits").alias(f"bits{i}"))
+        first, last = (F.bitmap_bucket_number(F.lit(s)) for s in
+                       (i * (bits // HASHES), (i + 1) * (bits // HASHES) - 1))
+        part = (filter_.where(F.col("bucket").between(first, last))
+                .select(F.col("bucket").alias(f"bucket{i}"), F.col("bits").alias(f"bits{i}")))
         # bounded by the size of the filter
         tested = tested.join(F.broadcast(part), F.bitmap_bucket_number(slot) == F.col(f"bucket{i}"),
                              "left")
@@ -77,12 +87,17 @@ def _groups(maybe: DataFrame) -> DataFrame:
                   "exact_dedup_groups")
 
 
-def exact_duplicates(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """Per row: ``doc_id, keep_id, group_size, kept, text_sha256``; one row of each text is ``kept``."""
+def exact_duplicates(docs: DataFrame, bits: int | None = None) -> DataFrame:
+    """Per row: ``doc_id, keep_id, group_size, kept, text_sha256``; one row of each text is ``kept``.
+
+    ``bits`` sets the size of the filter, which otherwise follows from the number of rows.
+    """
     prints = staged(docs.select("doc_id", text_digest(F.col("text")).alias("digest"),
                                 F.monotonically_increasing_id().alias("row_key")), "exact_dedup")
-    maybe, alone = split_by_filter(prints, F.col("digest"), repeat_filter(prints, bits), bits)
-    compared = (maybe.join(_groups(maybe), "digest")
+    bits = bits or filter_bits(prints.count())
+    filter_ = staged(repeat_filter(prints, bits), "exact_dedup_filter")
+    maybe, alone = split_by_filter(prints, F.col("digest"), filter_, bits)
+    compared = (join_groups(maybe, _groups(maybe), "digest", "group_size")
                 .select("doc_id", "keep_id", "group_size",
                         (F.col("row_key") == F.col("keep_key")).alias("kept"),
                         F.col("digest").alias("text_sha256")))
@@ -92,7 +107,7 @@ def exact_duplicates(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     return compared.unionByName(straight)
 
 
-def drop_exact_duplicates(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, bits: int | None = None) -> DataFrame:
     """``docs`` with exactly one row of each text.
 
     Texts that have no copy are not shuffled.  Those that may have one are
@@ -100,6 +115,7 @@ def drop_exact_duplicates(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame
     """
     rows = keyed_rows(docs, "exact_dedup_docs", digest=text_digest(F.col("text")))
     prints = rows.select("doc.doc_id", "digest", "row_key")
+    bits = bits or filter_bits(prints.count())
     filter_ = staged(repeat_filter(prints, bits), "exact_dedup_filter")
     stay = _groups(split_by_filter(prints, F.col("digest"), filter_, bits)[0])
     maybe, alone = split_by_filter(rows, F.col("digest"), filter_, bits)
