@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from qsoline.llm.common import keyed_rows, row_to_keep, staged
+from qsoline.llm.common import join_groups, keyed_rows, row_to_keep, staged
 from qsoline.llm.components import connected_components
 from qsoline.sources.tables import read_table
 
@@ -215,19 +215,20 @@ def _links_by_neighbours(members: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _prints(rows: DataFrame, max_distance: int) -> DataFrame:
-    """Per fingerprint of ``rows``: ``component_id`` and ``keep_key``, the row of its class that stays.
+    """Per fingerprint of ``rows``: its ``copies``, ``component_id`` and ``keep_key``, the row of its class that stays.
 
     That is a row with the smallest ``doc_id``, or any row where none has an id.
     """
-    prints = staged(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"), row_to_keep("row_key", "doc_id")),
-                    "simhash_prints")
+    prints = staged(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"), row_to_keep("row_key", "doc_id"),
+                                             F.count(F.lit(1)).alias("copies")), "simhash_prints")
     roots = connected_components(close_pairs(prints.select("fp"), max_distance))
-    linked = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first_id", "keep_key", F.coalesce("root", "fp").alias("root"))
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"),
-                                          row_to_keep("keep_key", "first_id"))
-    return staged(linked.select("fp", "root").join(smallest, "root").select("fp", "component_id", "keep_key"),
-                  "simhash_classes")
+    linked = staged(prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "copies", "first_id", "keep_key", F.coalesce("root", "fp").alias("root")), "simhash_linked")
+    smallest = staged(linked.groupBy("root").agg(F.min("first_id").alias("component_id"),
+                                                 row_to_keep("keep_key", "first_id"),
+                                                 F.count(F.lit(1)).alias("prints")), "simhash_roots")
+    return staged(join_groups(linked.select("fp", "copies", "root"), smallest, "root", "prints")
+                  .select("fp", "copies", "component_id", "keep_key"), "simhash_classes")
 
 
 def near_duplicate_classes(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
@@ -235,7 +236,7 @@ def near_duplicate_classes(docs: DataFrame, words_per_shingle: int = SHINGLE_WOR
     """Per row: ``doc_id, fingerprint`` (16 hex digits) and ``component_id``."""
     rows = staged(docs.select("doc_id", simhash(F.col("text"), words_per_shingle).alias("fp"),
                               F.monotonically_increasing_id().alias("row_key")), "simhash_rows")
-    return (rows.join(_prints(rows, max_distance), "fp", "left")
+    return (join_groups(rows, _prints(rows, max_distance), "fp", "copies")
             .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
@@ -248,7 +249,7 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS
     """
     rows = keyed_rows(docs, "simhash_docs", fp=simhash(F.col("text"), words_per_shingle))
     prints = _prints(rows.select("doc.doc_id", "fp", "row_key"), max_distance)
-    dropped = staged(rows.select("fp", "row_key").join(prints, "fp").where("row_key <> keep_key")
+    dropped = staged(join_groups(rows.select("fp", "row_key"), prints, "fp", "copies").where("row_key <> keep_key")
                      .select("row_key"), "simhash_dropped")
     return rows.join(dropped, "row_key", "left_anti").select("doc.*")
 
