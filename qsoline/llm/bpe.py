@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from heapq import heapify, heappop, heappush
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from qsoline.llm.vocabularies import byte_characters, tokenizer_definition
 from qsoline.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CACHED_WORDS = 350_000
+CACHED_BYTES = 100 << 20  # of words and their ids; twice that is held at most
+LONGEST_CACHED = 200  # characters; longer stretches without a space hardly come again
 
 _ROUND_TRIP = StructType([StructField("ids", ArrayType(IntegerType())),
                           StructField("decoded", StringType())])
@@ -66,6 +68,7 @@ class ByteBpe:
                                   + ")") if self._added else None)
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._held = 0
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word."""
@@ -101,11 +104,15 @@ class ByteBpe:
 
     def _stretch(self, text: str) -> bytes:
         """Ids of white space and the characters up to the next, packed as 32-bit integers."""
-        found = self._older.get(text)
+        found = self._known.get(text) or self._older.get(text)
         if found is None:
             ids = [i for word in _WORDS.findall(text) for i in self.merge(word.encode("utf-8", "replace"))]
             found = np.array(ids, "<i4").tobytes()
-        self._known[text] = found
+        if len(text) <= LONGEST_CACHED and text not in self._known:
+            self._held += getsizeof(text) + getsizeof(found) + 100  # and its place in the table
+            if self._held > CACHED_BYTES:
+                self._known, self._older, self._held = {}, self._known, 0
+            self._known[text] = found
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -117,8 +124,6 @@ class ByteBpe:
                 continue
             known = self._known
             parts += [known.get(s) or self._stretch(s) for s in _STRETCHES.findall(piece)]
-        if len(self._known) > CACHED_WORDS:
-            self._known, self._older = {}, self._known
         return np.frombuffer(b"".join(parts), "<i4")
 
     def decode(self, ids: list[int]) -> str:
