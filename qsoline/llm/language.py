@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -29,6 +29,7 @@ PROFILE_SIZE = 400
 TRAINING_ROWS_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 HELD_OUT = (4, 2)  # folds, held-out fold
+_MARK = 1  # edge of a word; no letter has this code
 
 _RESULT = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
 
@@ -46,17 +47,20 @@ def _letters() -> np.ndarray:
 
 
 def ranked_sequences(text: str, size: int = PROFILE_SIZE) -> np.ndarray:
-    """The most frequent letter sequences of the whole text, coded as integers."""
+    """The most frequent letter sequences of the whole text, coded as integers.
+
+    A mark stands before and behind each word and counts as a part of its sequences.
+    """
     codes = _letters()[np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")].astype(np.int64)
     keep = codes > 0
     keep[1:] |= keep[:-1]  # a word keeps one mark behind it
-    codes = np.concatenate([[0], codes[keep]])
+    codes = np.concatenate([[_MARK], np.maximum(codes[keep], _MARK)])
     if len(codes) == 1:
         return np.zeros(0, np.int64)
     pairs = codes[:-1] << 21 | codes[1:]
     triples = pairs[:-1] << 21 | codes[2:]
-    triples = triples[codes[1:-1] > 0]  # a word end is never in the middle
-    found = np.sort(np.concatenate([codes[codes > 0], pairs, triples]))
+    triples = triples[codes[1:-1] > _MARK]  # a word end is never in the middle
+    found = np.sort(np.concatenate([codes[codes > _MARK], pairs, triples]))
     first = np.flatnonzero(np.diff(found, prepend=-1))
     counts = np.diff(first, append=len(found))
     if len(counts) > size:
@@ -96,12 +100,12 @@ def learn_profiles(docs: DataFrame, rows_per_language: int = TRAINING_ROWS_PER_L
 
     The texts are the first by a hash of their id.  Each is reduced to its own
     ranked sequences where it lies, and a sequence's place in the profile
-    follows from the ranks that it has in them.
+    follows from the ranks that it has in them.  All languages are learned together,
+    with one reading of the texts.
     """
     usable = docs.select("doc_id", "text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull()
         & ~in_fold(F.col("doc_id"), *HELD_OUT))
-    languages = [r["lang"] for r in usable.select("lang").distinct().collect()]
 
     def votes(batches):
         for batch in batches:
@@ -116,16 +120,25 @@ def learn_profiles(docs: DataFrame, rows_per_language: int = TRAINING_ROWS_PER_L
                  pa.array(np.concatenate(weights) if weights else [], pa.float64())],
                 names=["lang", "sequence", "weight"])
 
-    ranked = {}
-    for lang in languages:
-        ids = (usable.where(F.col("lang") == lang).select("doc_id")
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_language))
-        chosen = usable.where(F.col("lang") == lang).join(F.broadcast(ids), "doc_id", "left_semi")
-        top = (chosen.select("lang", "text").mapInArrow(votes, "lang string, sequence long, weight double")
-               .groupBy("sequence").agg(F.round(F.sum("weight"), 6).alias("weight"))
-               .orderBy(F.desc("weight"), "sequence").limit(PROFILE_SIZE))
-        ranked[lang] = np.array([r["sequence"] for r in top.collect()], np.int64)
-    return Profiles({k: v for k, v in ranked.items() if len(v)})
+    # Draw a few more ids than needed before ordering them, so that no language's ids meet in one task.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    counts = usable.groupBy("lang").count()
+    drawn = (usable.select("lang", "doc_id").join(F.broadcast(counts), "lang")
+             .where(draw.cast("double") * F.col("count") < (1.2 * rows_per_language + 100) * 2.0**32)
+             .select("lang", "doc_id").distinct())
+    first = Window.partitionBy("lang").orderBy(draw, "doc_id")
+    ids = (drawn.withColumn("place", F.row_number().over(first))
+           .where(F.col("place") <= rows_per_language).select("lang", "doc_id"))
+    # rows_per_language ids for each language
+    chosen = usable.join(F.broadcast(ids), ["lang", "doc_id"], "left_semi")
+    heaviest = Window.partitionBy("lang").orderBy(F.desc("weight"), "sequence")
+    top = (chosen.select("lang", "text").mapInArrow(votes, "lang string, sequence long, weight double")
+           .groupBy("lang", "sequence").agg(F.round(F.sum("weight"), 6).alias("weight"))
+           .withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= PROFILE_SIZE))
+    ranked: dict[str, list[int]] = {}
+    for r in top.orderBy("lang", "place").select("lang", "sequence").collect():
+        ranked.setdefault(r["lang"], []).append(r["sequence"])
+    return Profiles({k: np.array(v, np.int64) for k, v in ranked.items()})
 
 
 def language(text: Column, profiles: Broadcast) -> Column:

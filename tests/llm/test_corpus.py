@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from qsoline.llm import (bpe, exact_dedup, language, licences, neighbours, packing, quality, simhash,
+from qsoline.llm import (bpe, common, exact_dedup, language, licences, neighbours, packing, quality, simhash,
                          toxicity, urls)
 from qsoline.llm.common import labelled_sample
 from qsoline.llm.vocabularies import tokenizer_definition
@@ -44,13 +45,31 @@ def test_exact_duplicates_match_sql(spark, odd, odd_docs):
     assert {r["doc_id"] for r in kept.collect()} == {0, 2, 3, 6, 7, None}
 
 
+def test_rows_without_copies_pass_straight_through(spark):
+    for count in (2_000, 200_000):
+        prints = spark.range(count).select("id", exact_dedup.text_digest(F.col("id").cast("string")).alias("digest"))
+        bits = exact_dedup.filter_bits(count)
+        maybe, alone = exact_dedup.split_by_filter(prints, F.col("digest"), exact_dedup.repeat_filter(prints, bits), bits)
+        assert maybe.count() < 0.03 * count
+        assert maybe.count() + alone.count() == count
+    assert exact_dedup.filter_bits(10**12) == exact_dedup.MOST_BITS
+
+
+def test_groups_join_whatever_their_size(spark, monkeypatch):
+    monkeypatch.setattr(common, "HOT_KEYS", 3)
+    rows = spark.range(2_000).select("id", F.when(F.col("id") < 900, 0).otherwise(F.col("id") % 40).alias("k"))
+    groups = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
+    got = common.join_groups(rows, groups, "k", "n").select("id", "k", "n", "least")
+    assert rows_of(got.collect()) == rows_of(rows.join(groups, "k").select("id", "k", "n", "least").collect())
+
+
 def test_one_row_of_each_text_stays(spark):
     # Texts made up for the test.
     rows = [(None, "no id"), (None, "no  id"), (None, "no id"), (4, "same row"), (4, "same row"),
             (None, "id once"), (6, "id once"), (4, "other text"), (None, "alone")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     want = [(0, "alone"), (0, "no id"), (4, "other text"), (4, "same row"), (6, "id once")]
-    for bits in (16, exact_dedup.FILTER_BITS):
+    for bits in (16, None):
         kept = exact_dedup.drop_exact_duplicates(docs, bits).collect()
         assert sorted((r["doc_id"] or 0, " ".join(r["text"].split())) for r in kept) == want
         marked = exact_dedup.exact_duplicates(docs, bits).where("kept").collect()
@@ -126,6 +145,19 @@ def test_tokens_equal_the_library():
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False) == t
 
 
+def test_kept_words_stay_within_their_bytes(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_BYTES", 100_000)
+    text = tokenizer_definition(None, bpe.TOKENIZER_FILE)
+    own, library = bpe.ByteBpe(text), Tokenizer.from_str(text)
+    rng = random.Random(3)
+    # Made-up texts without spaces, as in Chinese, and one of many short words.
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n)) for n in [150, 2_000] * 100]
+    texts.append(" ".join(str(rng.random()) for _ in range(5_000)))
+    for t in texts * 2:
+        assert own.encode(t).tolist() == library.encode(t, add_special_tokens=False).ids
+        assert sum(len(k.encode()) + len(v) for c in (own._known, own._older) for k, v in c.items()) < 200_000
+
+
 def test_packed_tokens_equal_the_library(spark, odd_docs):
     text = tokenizer_definition(None, packing.TOKENIZER_FILE)
     library, words = Tokenizer.from_str(text), packing.word_tokens(text)
@@ -171,6 +203,37 @@ def test_models_without_labels():
     assert model.scores(pa.array(["a", None])).tolist() == [0.5, 0.5]
 
 
+def test_sequences_and_distances_match_plain_python():
+    def ranked(text):
+        counts = {}
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            marked = f"^{word}^"
+            for n in (1, 2, 3):
+                for i in range(len(marked) - n + 1):
+                    if marked[i:i + n] != "^":
+                        counts[marked[i:i + n]] = counts.get(marked[i:i + n], 0) + 1
+        return sorted(counts, key=lambda s: (-counts[s], code(s)))
+
+    def code(sequence):
+        value = 0
+        for c in sequence:
+            value = value << 21 | (1 if c == "^" else ord(c))
+        return value
+
+    texts = {"en": "the cat and the dog sat on the mat. ", "de": "der Hund und die Katze, der Ball! ", "x": "Éa 12 b3c "}
+    for text in texts.values():
+        assert language.ranked_sequences(text).tolist() == [code(s) for s in ranked(text)]
+    profiles = language.Profiles({k: language.ranked_sequences(t) for k, t in texts.items()})
+    for text in ("the hat ", "die Hand und ", "a "):
+        own = ranked(text)
+        distance = {}
+        for lang in sorted(texts):
+            theirs = {s: i for i, s in enumerate(ranked(texts[lang]))}
+            distance[lang] = sum(abs(theirs[s] - i) if s in theirs else language.PROFILE_SIZE for i, s in enumerate(own))
+        best = min(distance, key=distance.get)
+        assert profiles.identify(text) == (best, 1 - distance[best] / (language.PROFILE_SIZE * len(own)))
+
+
 def test_languages(spark, sf001, odd_docs):
     found = language.document_languages(spark, sf001).where("held_out")
     right = found.join(read_table(spark, sf001, "documents"), "doc_id").agg(
@@ -229,6 +292,9 @@ def test_operators_take_empty_tables(odd_docs, spark):
     assert simhash.near_duplicate_classes(none).count() == 0
     assert packing.pack_documents(none, tokenizer_definition(None, packing.TOKENIZER_FILE)).count() == 0
     assert licences.scan_licences(none).count() == 0
+    assert bpe.encode_documents(none, tokenizer_definition(None, bpe.TOKENIZER_FILE)).count() == 0
+    learned = language.learn_profiles(none.withColumn("lang", F.lit("en")))
+    assert language.identify_languages(none, learned).count() == 0
 
 
 def test_pipeline_ends_in_sequences(spark, odd):
