@@ -266,6 +266,30 @@ def test_contact_watch_reports_and_withdraws(spark):
     assert wave(3, [], []) == ({4}, {4, 5})
 
 
+def test_contact_watch_joins_busy_call_signs_by_time(spark, capsys):
+    work = fresh_output_dir(spark, "test_contact_watch_busy")
+    folders, out = [join_path(work, p) for p in ("contacts", "lines")], join_path(work, "out")
+    schemas = ["contact_id long, revision int, callsign string, logged_at timestamp", "line string"]
+    # Made-up contacts with one call sign, 40 minutes apart; half of the events are a second too far away.
+    shifts = [600, -600, 601, -601]
+    times = [T0 + dt.timedelta(minutes=40 * i) for i in range(96)] + [T0 + dt.timedelta(days=9)]
+    contacts = [(i, 1, "K1A", at) for i, at in enumerate(times)]
+    lines = [(f"{at + dt.timedelta(seconds=shifts[i % 4]):%Y-%m-%dT%H:%M:%S}.000Z INFO qso: "
+              "contact logged call=K1A band=20m mode=CW",) for i, at in enumerate(times)]
+    for folder, schema, rows in zip(folders, schemas, (contacts, lines)):
+        _land(spark, rows, schema, join_path(folder, "c0"))
+    streams = [parquet_stream(spark, join_path(f, "*"), spark.createDataFrame([], s).schema) for f, s in zip(folders, schemas)]
+    queries = jobs.watch_contacts(*streams, out, join_path(work, "ckpt"))
+    for query in queries:
+        query.awaitTermination()
+    got = sorted(r["contact_id"] for r in spark.read.parquet(join_path(out, "reports")).collect())
+    assert got == [i for i in range(96) if i % 4 > 1]
+    capsys.readouterr()
+    queries[-1].explain()
+    join = next(x for x in capsys.readouterr().out.splitlines() if "StreamingSymmetricHashJoin" in x)
+    assert "_span" in join.split("]")[0] and "_reached" in join.split("]")[1]
+
+
 def test_station_sessions_close_and_merge(spark):
     work = fresh_output_dir(spark, "test_station_sessions")
     landing, out, ckpt = (join_path(work, p) for p in ("landing", "out", "ckpt"))
