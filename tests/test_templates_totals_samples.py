@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from qsoline.operators import templates
 from qsoline.operators.logs import parse_lines
 from qsoline.operators.ordering import with_running_total
 from qsoline.operators.sampling import weighted_sample
@@ -49,18 +50,53 @@ def test_log_templates(spark, data_root, folder, small_group):
     assert sorted(map(tuple, got)) == sorted((*k, n, len(hosts), i) for k, (n, hosts, i) in want.items())
 
 
-@pytest.mark.parametrize("small_group", [1, 7, 1000])
-def test_templates_of_made_up_messages(spark, small_group):
-    # Made-up messages: few and many varying words, empty words, different lengths.
+def made_up_messages():
+    """Few and many varying words, empty words, placeholders as words, different lengths."""
     rng = random.Random(2)
-    messages = {("INFO", rng.choice("ab"), " ".join(rng.choice(words) for words in (
+    return {("INFO", rng.choice("ab"), " ".join(rng.choice(words) for words in (
         ["user", "host"], [str(i) for i in range(20)], ["", "x", "<*>"], [str(i) for i in range(11)])[:rng.randint(1, 4)]))
         for _ in range(400)} | {("WARN", "a", ""), ("WARN", "a", " ")}
+
+
+@pytest.mark.parametrize("small_group", [1, 7, 1000])
+def test_templates_of_made_up_messages(spark, small_group):
+    messages = made_up_messages()
     df = spark.createDataFrame(sorted(messages), "level string, component string, message string")
     got = {(r["level"], r["component"], r["message"]): r["template"] for r in message_templates(df, 5, small_group).collect()}
     assert got == templates_by_hand(messages, 5)
 
 
+@pytest.mark.parametrize("small_group", [1, 1000])
+def test_only_drafts_of_lines_are_compared(spark, monkeypatch, small_group):
+    # Made-up log: each message on two hosts, one of them unknown; a later copy of every line says something else.
+    messages = sorted(made_up_messages())
+    random.Random(3).shuffle(messages)
+    rows = [(host, "f", i, 2 * i + (host is None), f"2026-01-01T00:00:00.000Z {level} {component}: {message}")
+            for i, (level, component, message) in enumerate(messages) for host in ("h", None)]
+    rows += [(host, f, i, n + 10_000, f"2026-01-01T00:00:00.000Z INFO a: copy{n}") for host, f, i, n, _ in rows]
+    lines = spark.createDataFrame(rows, "host string, file_name string, line_no long, line_id long, line string")
+    compared = []
+
+    def counted(drafts, *settings):
+        compared.append(drafts.count())
+        return message_templates(drafts, *settings)
+
+    monkeypatch.setattr(templates, "message_templates", counted)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "90")
+    try:
+        got = log_templates(lines, 5, small_group).collect()
+    finally:
+        spark.conf.set(batch, before)
+    template, want = templates_by_hand(messages, 5), defaultdict(list)
+    for i, m in enumerate(messages):
+        want[m[0], m[1], template[m]].append(2 * i)
+    # an unknown host is not counted
+    assert sorted(map(tuple, got)) == sorted((*k, 2 * len(ids), 1, min(ids)) for k, ids in want.items())
+    assert compared[0] < len(messages)
+
+
 def test_running_total_over_equal_times_and_nulls(spark):
     # Made-up tallies: all at one of two times, the first ones without a value, totals beyond 32 bits.
     rows = [(i, i % 2, None if i < 6 or i % 5 == 0 else 2147483647 if i % 3 else -7, "x") for i in range(300)]
