op13_spelling_variants: drop unlike words before the edit distance

Symptom: Finding close words took far more CPU than the rest of the job; most of it went into comparing pairs that are not close.
Evidence: At 0.51 GB the join of the gram lists took 259 of the job's seconds of task time, nearly all of it CPU, for edit distances of pairs that only share a gram.
Fix: Each word carries a bit for every letter that it has an odd number of times. One edit changes at most two of them, so other pairs are dropped by comparing two numbers. Words are cut into grams once where both lengths follow the same rule, and are no longer listed where no letter can follow the gram. Results stay the same.
Effect: at 0.6 GB of input CPU 1226 -> 564 s, shuffle 1.09 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 65 -> 17 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 8783 -> 3754 s, shuffle 5.73 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 7.09 GB, longest task 319 -> 64 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 0.6 GB of input CPU 347 -> 418 s, shuffle 0.49 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 130 -> 130 MB.

@@ -6,7 +6,8 @@ as ``con`` are told apart by what follows.  Only the frequent grams, the diction
 are needed to cut up a word.  One edit can change no more grams of a word than lie over
 its most covered letter; that bound says how many of its rarest grams a word must be
 listed under so that it shares a list with every close word.  Lists are merged by a join
-on gram, place and length, and every pair is verified by its edit distance.
+on gram, place and length.  Most pairs of a list have too many different letters to be
+close; the others are verified by their edit distance.
 
 The place of a gram left of an edit stays and that of one right of it moves along, so
 only grams at matching places are compared.  Words are compared with words of the same
@@ -103,14 +104,26 @@ def affected_grams(grams: list[str]) -> int:
     return max(covered)
 
 
+def odd_letters(word: str) -> int:
+    """A bit for each letter that stands an odd number of times in ``word``; one edit changes at most two bits."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 31  # tells a-z apart and fits an int
+    return bits
+
+
+def longest_gram(length: int) -> int:
+    """Grams of at most half a word's letters leave enough rare ones to choose from."""
+    return min(LONGEST, max(SHORTEST + 1, length // 2))
+
+
 def list_keys(word: str, length: int, dictionary: dict[str, int]) -> list[tuple[str, int]]:
     """``(gram, place)`` of the lists that hold ``word`` among words of ``length`` letters and one more.
 
     One edit leaves all grams but :func:`affected_grams` as they are, so of that many and
     one more, taken in one order for all words, at least one is shared with every close word.
-    Grams of at most half a word's letters leave enough rare ones to choose from.
     """
-    grams = cut_into_grams(word, dictionary, min(LONGEST, max(SHORTEST + 1, length // 2)))
+    grams = cut_into_grams(word, dictionary, longest_gram(length))
     order = sorted(range(len(grams)), key=lambda i: (dictionary.get(grams[i], 0), grams[i], i))
     return [(grams[i], i) for i in order[:affected_grams(grams) + 1]]
 
@@ -120,13 +133,16 @@ def _list_entries(dictionary: dict[str, int], min_letters: int):
         for batch in batches:
             rows = []
             for word, n in zip(batch["word"], batch["n"], strict=True):
-                size = len(word)
-                rows += [(size, gram, place, False, word, n) for gram, place in list_keys(word, size, dictionary)]
+                size, letters = len(word), odd_letters(word)
+                keys = list_keys(word, size, dictionary)
+                rows += [(size, gram, place, word, n, letters) for gram, place in keys]
                 if size > min_letters:
-                    # a letter more before the gram, or after it
-                    rows += [(size - 1, gram, place - shift, True, word, n)
-                             for gram, place in list_keys(word, size - 1, dictionary) for shift in (0, 1) if place >= shift]
-            yield pd.DataFrame(rows, columns=["length", "gram", "place", "longer", "word", "n"])
+                    if longest_gram(size - 1) != longest_gram(size):
+                        keys = list_keys(word, size - 1, dictionary)
+                    # the letter more comes after the gram, or before it
+                    rows += [(size - 1, gram, place, word, n, letters) for gram, place in keys if place + len(gram) < size]
+                    rows += [(size - 1, gram, place - 1, word, n, letters) for gram, place in keys if place]
+            yield pd.DataFrame(rows, columns=["length", "gram", "place", "word", "n", "letters"])
 
     return listed
 
@@ -141,11 +157,14 @@ def close_words(words: DataFrame, min_letters: int = MIN_LETTERS, frequent: int
     dictionary = frequent_grams(words, frequent)
     entries = staged(words.select("word", "n").mapInPandas(
         _list_entries(dictionary, min_letters),
-        "length int, gram string, place int, longer boolean, word string, n long"), "spelling_lists")
+        "length int, gram string, place int, word string, n long, letters int"), "spelling_lists")
     key = ["length", "gram", "place"]
-    a = entries.where(~F.col("longer")).select(*key, F.col("word").alias("a"), F.col("n").alias("a_n"))
-    b = entries.select(*key, "longer", F.col("word").alias("b"), F.col("n").alias("b_n"))
-    found = a.join(b, key).where((F.col("longer") | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1))
+    a = entries.where(F.length("word") == F.col("length")).select(
+        *key, F.col("word").alias("a"), F.col("n").alias("a_n"), F.col("letters").alias("a_letters"))
+    b = entries.select(*key, F.col("word").alias("b"), F.col("n").alias("b_n"), "letters")
+    similar = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("letters"))) <= 2
+    once = (F.length("b") > F.col("length")) | (F.col("a") < F.col("b"))
+    found = a.join(b, key).where(similar & once & (F.levenshtein("a", "b", 1) == 1))
     return found.select("a", "a_n", "b", "b_n").distinct()
 
 

@@ -63,6 +63,17 @@ def test_close_words_match_all_pairs(spark, frequent):
     assert got == {(a, b) for a in words for b in words if a < b and one_edit(a, b)}
 
 
+def test_odd_letters_tell_words_apart():
+    # Made-up words, and each with a letter added, left out or replaced.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzéß", k=rng.randint(5, 14))) for _ in range(300)]
+    differ = lambda a, b: (spellings.odd_letters(a) ^ spellings.odd_letters(b)).bit_count()
+    for word in words:
+        i, letter = rng.randrange(len(word)), rng.choice("abzéÿ")
+        assert max(differ(word, word[:i] + new + word[j:]) for new in ("", letter) for j in (i, i + 1)) <= 2
+    assert sum(differ(a, b) <= 2 for a, b in zip(words, words[1:])) < 15
+
+
 def test_forms_and_roots(spark):
     # Made-up words: a chain of forms, a tie, a word of one letter repeated and one without any close word.
     counts = {"colour": 40, "colours": 20, "colors": 6, "color": 3, "harbor": 8, "harbot": 8, "harbok": 4, "lonely": 5,
